@@ -24,7 +24,7 @@ DAY_CELL = ["date", "pad_id", "block_id", "app_idn", "space_idn", "model", "surf
 MATCH_KEYS = ["date", "pad_id", "block_id", "model", "app_idn", "space_idn"]
 
 
-def _conformed(facts: DataFrame, devices: DataFrame, counters: list[str]) -> DataFrame:
+def conformed_cells(facts: DataFrame, devices: DataFrame, counters: list[str]) -> DataFrame:
     slim = facts.select("date", "pad_id", "block_id", "eid2", "app_id", "space_id", *counters)
     return conform_devices(slim, devices).withColumns(
         {"app_idn": or_no_data("app_id"), "space_idn": or_no_data("space_id")}
@@ -34,7 +34,7 @@ def _conformed(facts: DataFrame, devices: DataFrame, counters: list[str]) -> Dat
 def daily_requests(requests: DataFrame, devices: DataFrame) -> DataFrame:
     """Requests summed per day cell after device conformance; no split."""
     return (
-        _conformed(requests, devices, ["requests"])
+        conformed_cells(requests, devices, ["requests"])
         .groupBy(*DAY_CELL)
         .agg(F.sum("requests").alias("requests"))
     )
@@ -43,7 +43,7 @@ def daily_requests(requests: DataFrame, devices: DataFrame) -> DataFrame:
 def daily_delivery(impressions: DataFrame, devices: DataFrame) -> DataFrame:
     """Impressions (``im_imp``) and clicks summed per day cell."""
     return (
-        _conformed(impressions, devices, ["impressions", "clicks"])
+        conformed_cells(impressions, devices, ["impressions", "clicks"])
         .groupBy(*DAY_CELL)
         .agg(F.sum("impressions").alias("im_imp"), F.sum("clicks").alias("clicks"))
     )
