@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admarts.functions import month_of, safe_div, sum_or_zero
+from admarts.operators import anomalies
 from admarts.operators import traffic as ops
 from admarts.sources import load_sources, read_table
 
@@ -142,6 +143,14 @@ def placement_fill_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def fill_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a placement's fill rate leaves its recent normal band."""
+    daily = placement_fill_rate_daily(spark, source_dir).where(
+        F.col("pad_id").isNotNull() & F.col("block_id").isNotNull()
+    ).withColumnRenamed("date1", "date")
+    return anomalies.fill_rate_anomalies(daily, ["pad_id", "block_id"])
+
+
 def unfilled_placements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placements with requests but no delivered impression in a month."""
     mart = traffic_mart(spark, source_dir).where(F.col("pad_id").isNotNull() & F.col("block_id").isNotNull())
