@@ -92,7 +92,10 @@ def kpi_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _top_per_month(totals: DataFrame, value: str, tie: str, k: int = 10) -> DataFrame:
     """Rank groups per month by ``value`` descending, ties by ``tie``; keep
-    the top ``k``. The window runs over already aggregated groups."""
+    the top ``k``. The window runs over already aggregated groups, and the
+    rank filter lets Spark keep only the top ``k`` per month in each task
+    before the shuffle (window group limit), so a month's task ranks at most
+    ``k`` rows per upstream task."""
     w = Window.partitionBy("month").orderBy(F.col(value).desc(), F.col(tie).asc())
     return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 

@@ -47,11 +47,33 @@ def read_table(
     """Read one source table with its declared schema, after checking it."""
     declared = schema if schema is not None else schemas.SOURCE_SCHEMAS[name]
     path = table_path(source_dir, name)
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, declared, path)
+    version = _version(spark, path)
+    key = (path, version, declared.json())
+    if version is None or key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, declared, path)
+        if version is not None:
+            _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
+# Tables already checked, by path, file version and declared schema. Reading
+# a stored schema runs a small Spark job, so a table is checked again only
+# after its files change.
+_CHECKED: set[tuple] = set()
+
+
+def _version(spark: SparkSession, path: str) -> tuple | None:
+    """Length and modification time of ``path`` (a file, or a folder whose
+    time changes when files are added or removed), or None if unknown."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+        return (status.getLen(), status.getModificationTime())
+    except Exception:
+        return None
+
+
 @dataclass(frozen=True)
 class Sources:
     """The seven inputs of the marts as lazy DataFrames."""
