@@ -87,7 +87,7 @@ def monthly_rates(cells: DataFrame, seller_share_by_measure: bool = False) -> Da
     })
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
@@ -100,7 +100,7 @@ def last_known_rates(cells: DataFrame, rates: DataFrame, keys: tuple[str, ...] =
     'Latest' is the greatest (date, billing format, measure with NULL as '')
     over the whole table; the value never expires.
     """
-    cell_rates = _null_safe_join(cells.select(*keys, *RATE_GROUP, "last_date"),
+    cell_rates = null_safe_join(cells.select(*keys, *RATE_GROUP, "last_date"),
                                  rates.select(*RATE_GROUP, "av", "pct_seller"), RATE_GROUP)
     order = F.struct("last_date", "adv_format_com", F.coalesce("measure", F.lit("")))
     return cell_rates.groupBy(*keys).agg(
@@ -160,7 +160,7 @@ def revenue_rows(
     cells = rate_cells(rows)
     rates = monthly_rates(cells, seller_share_by_measure)
     last = last_known_rates(cells, rates)
-    rows = _null_safe_join(rows, rates, RATE_GROUP)
+    rows = null_safe_join(rows, rates, RATE_GROUP)
     rows = rows.join(last.select("format", "last_av", "last_pct_seller"), "format", "left")
     return forecast_revenue(rows, forecast_cutoff(payments), gate_seller_forecast)
 

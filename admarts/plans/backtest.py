@@ -9,9 +9,8 @@
   training months) and predicts turnover for campaign-months the ledger does
   not cover yet.
 
-The replay is one revenue computation per month over a date-pruned view, put
-together as one union plan; each view's filters reach the Parquet scans, so a
-replay of month M reads only delivery up to the end of M.
+The replay reads and allocates the delivery once; each replayed month then
+works on a small daily aggregate (see :func:`forecast_backtest_rolling`).
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admarts.functions import is_paid, month_of, safe_div
+from admarts.functions import is_paid, month_of, paid_flag, safe_div
 from admarts.operators import forecast as fc
 from admarts.operators import revenue as rv
 from admarts.operators.dimensions import broadcast_if_small
@@ -58,21 +57,80 @@ def forecast_as_of(src: Sources, month: dt.date) -> DataFrame:
     return fc.revenue_rows(impressions, src.measures, src.devices, src.formats, payments)
 
 
+def replay_cutoffs(payments: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Both ledger cutoffs as they stood before each replayed month: one row
+    per month, from the ledger lines of earlier service months."""
+    parts = [
+        fc.ledger_cutoffs(payments.where(F.col("period1") < F.lit(m))).withColumn("month", F.lit(m))
+        for m in months
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def daily_rate_inputs(rows: DataFrame) -> DataFrame:
+    """Per display format, billing format, month, measure and day: allocated
+    turnover, paid and unpaid billable units, and units of paid sources."""
+    u = F.col("impressions")
+    paid = F.col("gross").isNotNull()
+    return rows.groupBy("format", *fc.RATE_GROUP, "date").agg(
+        F.sum("gross").alias("s"),
+        F.sum(F.when(paid, u)).alias("paid_units"),
+        F.sum(F.when(~paid, u)).alias("unpaid_units"),
+        F.sum(paid_flag("income_source") * u).alias("flag_units"),
+    )
+
+
 def forecast_backtest_rolling(spark: SparkSession, source_dir: str,
                               first_month: dt.date = BACKTEST_FIRST_MONTH) -> DataFrame:
+    """Forecast against actual turnover per replayed month and format.
+
+    Replaying month M with the ledger cut before M leaves every earlier month
+    fully paid and allocated exactly as with the full ledger, and M unpaid.
+    Only the paid-unit count of earlier unpaid delivery moves with M's paid
+    cutoff. So the delivery is allocated once, with the full ledger, and
+    summed per format, rate group and day; each replay then works on that
+    small daily table: unit prices from the months before M with M's
+    cutoffs, the latest price per format, and the forecast of M's delivery
+    after M's forecast cutoff. The result equals building the forecast on
+    each cut ledger.
+    """
     src = load_sources(spark, source_dir)
     last = ledger_months(src.payments)
     months = _months(first_month, last) if last else []
-    parts = []
-    for m in months:
-        rows = forecast_as_of(src, m).where(F.col("datem") == F.lit(m))
-        parts.append(rows.groupBy(F.col("datem").alias("month"), "format").agg(
-            F.sum("gross_f").alias("forecast_gross")))
-    schema = "month date, format string, forecast_gross double"
-    forecast = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-
-    actual = rv.revenue_actuals(src.impressions, src.measures, src.formats, src.payments)
-    actual = actual.where(F.col("datem").isin(*[F.lit(m) for m in months]) if months else F.lit(False))
+    if not months:
+        schema = ("month date, format string, forecast_gross double, actual_gross double, "
+                  "abs_error double, pct_error double")
+        return spark.createDataFrame([], schema)
+
+    actual_rows = rv.revenue_actuals(src.impressions, src.measures, src.formats, src.payments)
+    daily = daily_rate_inputs(fc.with_devices(actual_rows, src.devices))
+    cutoffs = F.broadcast(replay_cutoffs(src.payments, months))
+
+    # unit prices per replay: the months before M, with M's paid cutoff
+    history = reduce(DataFrame.unionByName, [
+        daily.where(F.col("datem") < F.lit(m)).withColumn("month", F.lit(m)) for m in months
+    ]).join(cutoffs, "month")
+    paying = F.coalesce("paid_units", F.lit(0)) + F.when(
+        F.col("date") > F.col("paid_cutoff"), F.coalesce("unpaid_units", F.lit(0))
+    ).otherwise(F.lit(0))
+    cells = history.groupBy("month", "format", *fc.RATE_GROUP).agg(
+        F.sum("s").alias("s"), F.sum(paying).alias("q"), F.max("date").alias("last_date"))
+    group = ["month", *fc.RATE_GROUP]
+    rates = cells.groupBy(*group).agg(F.sum("s").alias("s"), F.sum("q").alias("q")).select(
+        *group, safe_div("s", "q").alias("av"))
+    cell_rates = fc.null_safe_join(cells.select("month", "format", *fc.RATE_GROUP, "last_date"), rates, group)
+    order = F.struct("last_date", "adv_format_com", F.coalesce("measure", F.lit("")))
+    last_price = cell_rates.groupBy("month", "format").agg(
+        F.max_by("av", F.when(F.col("av").isNotNull(), order)).alias("last_av"))
+
+    # M's own delivery, priced after M's forecast cutoff
+    current = daily.where(F.col("datem").isin(*[F.lit(m) for m in months])).withColumnRenamed("datem", "month")
+    current = current.join(cutoffs, "month").groupBy("month", "format").agg(
+        F.sum(F.when(F.col("date") > F.col("forecast_cutoff"), F.col("flag_units"))).alias("_units"))
+    forecast = current.join(last_price, ["month", "format"], "left").select(
+        "month", "format", (F.col("last_av") * F.col("_units")).alias("forecast_gross"))
+
+    actual = actual_rows.where(F.col("datem").isin(*[F.lit(m) for m in months]))
     actual = actual.withColumn("format", F.coalesce("adv_format1", F.lit("no data")))
     actual = actual.groupBy(F.col("datem").alias("month"), "format").agg(F.sum("gross").alias("actual_gross"))
 

@@ -10,27 +10,39 @@ from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
 
+def _replayed(spark, d):
+    """Brute force: build the forecast on each cut ledger and view, month by
+    month, and sum it per format."""
+    src = load_sources(spark, d)
+    last = jobs.ledger_months(src.payments)
+    out = {}
+    for m in jobs._months(jobs.BACKTEST_FIRST_MONTH, last):
+        rows = jobs.forecast_as_of(src, m).where(F.col("datem") == F.lit(m))
+        for fmt, g in spark_rows(rows.groupBy("format").agg(F.sum("gross_f"))):
+            out[(m, fmt)] = g
+    return out
+
+
+def _close(a, b):
+    return (a is None and b is None) or (
+        a is not None and b is not None and abs(a - b) <= 1e-7 * max(1.0, abs(a), abs(b)))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_backtest_month_equals_a_forecast_built_before_it(spark, scale):
+def test_backtest_equals_forecasts_built_on_cut_ledgers(spark, scale):
     d = data_dir(scale)
     out = {(r[0], r[1]): r for r in spark_rows(jobs.forecast_backtest_rolling(spark, d))}
-    src = load_sources(spark, d)
-    m = dt.date(2024, 6, 1)
-    # brute force for one month: ledger cut by hand, forecast summed per format
-    pay = src.payments.where(F.col("period1") < F.lit(m))
-    imp = src.impressions.where(F.col("date") <= F.lit(dt.date(2024, 6, 30)))
-    from admarts.operators import forecast as fc
-    rows = fc.revenue_rows(imp, src.measures, src.devices, src.formats, pay).where(F.col("datem") == F.lit(m))
-    want = {r[0]: r[1] for r in spark_rows(rows.groupBy("format").agg(F.sum("gross_f")))}
-    got = {k[1]: v[2] for k, v in out.items() if k[0] == m}
-    assert set(got) == set(want)
-    for f, v in want.items():
-        assert (v is None and got[f] is None) or abs(got[f] - v) <= 1e-6 * max(1.0, abs(v))
-    for r in out.values():
+    want = _replayed(spark, d)
+    assert set(want) <= set(out)
+    for key, g in want.items():
+        assert _close(out[key][2], g), (key, out[key][2], g)
+    for key, r in out.items():
+        if key not in want:
+            assert r[2] is None
         if r[2] is not None and r[3] is not None:
-            assert abs(r[4] - abs(r[2] - r[3])) <= 1e-6 * max(1.0, r[4])
+            assert _close(r[4], abs(r[2] - r[3]))
         if r[5] is not None:
-            assert r[3] not in (None, 0)
+            assert r[3] not in (None, 0) and _close(r[5], r[4] / r[3])
 
 
 def _mdape(pairs):
