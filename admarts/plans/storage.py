@@ -1,7 +1,7 @@
 """Jobs that maintain the stored marts.
 
 * :func:`build_traffic_mart` appends the traffic mart to ``aggregated_report``
-  (as the original job does; rerunning it duplicates rows).
+  (an append: rerunning it duplicates rows).
 * :func:`refresh_traffic_mart` recomputes only the months touched by rows
   loaded since a given time and replaces exactly those month partitions; a
   second run with the same ``since`` rewrites identical rows, so it is
