@@ -55,6 +55,16 @@ def revenue_forecast_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_units(mart_rows(spark, source_dir)).select(*FORECAST_COLUMNS)
 
 
+def revenue_forecast_rows_balanced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast rows with two corrections: the agency share is taken per
+    billing measure (so mixed measures cannot push it above 1) and the
+    agency cut is forecast only for paid sources, so every forecast
+    turnover splits exactly into net revenue, developer share and agency
+    cut."""
+    rows = mart_rows(spark, source_dir, seller_share_by_measure=True, gate_seller_forecast=True)
+    return with_units(rows).select(*FORECAST_COLUMNS)
+
+
 def revenue_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 56-column revenue mart (``com``)."""
     return fc.revenue_mart_columns(mart_rows(spark, source_dir))

@@ -23,6 +23,15 @@ def traffic_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.traffic_mart(src.requests, src.impressions, src.devices, src.formats, src.audience)
 
 
+def traffic_mart_merged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The traffic mart with the requests split off to Model X02 summed into
+    genuine Model X02 cells of the same day, so a delivery row is matched
+    once instead of once per request row."""
+    src = load_sources(spark, source_dir)
+    return ops.traffic_mart(src.requests, src.impressions, src.devices, src.formats, src.audience,
+                            merge_split_rows=True)
+
+
 def traffic_mart_with_sides(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     return ops.traffic_mart(src.requests, src.impressions, src.devices, src.formats, src.audience,
@@ -208,8 +217,11 @@ SELECT date, pad_id, block_id, app_idn, space_idn, 'Model X02', 'Devices',
 FROM pre WHERE model = 'Model X'
 """
 
-_RECONCILED_SQL = f"""
-req AS ({REQUESTS_SPLIT_SQL}),
+def _reconciled_sql(requests_sql: str) -> str:
+    """CTEs ending in ``tm``, the mart rows with side flags, for the given
+    split requests."""
+    return f"""
+req AS ({requests_sql}),
 im AS ({DAILY_DELIVERY_SQL}),
 a AS (
   SELECT coalesce(req.date, im.date) AS date1, coalesce(req.pad_id, im.pad_id) AS pad_id,
@@ -233,6 +245,9 @@ tm AS (
 )
 """
 
+
+_RECONCILED_SQL = _reconciled_sql(REQUESTS_SPLIT_SQL)
+
 TRAFFIC_MART_COLUMNS_SQL = (
     "date1, format, pad_id, block_id, block_inventar1, bp_format1, eid22, surface_group1, "
     "app_idn, space_idn, requests, im_imp, clicks, b2c_type"
@@ -243,6 +258,14 @@ TRAFFIC_MART_CTE = _RECONCILED_SQL
 
 TRAFFIC_MART_SQL = f"WITH {TRAFFIC_MART_CTE} SELECT {TRAFFIC_MART_COLUMNS_SQL} FROM tm"
 
+# The split twins summed with genuine rows of the same day cell.
+_MERGED_SPLIT_SQL = f"""
+SELECT date, pad_id, block_id, app_idn, space_idn, model, surface_group, sum(requests) AS requests
+FROM ({REQUESTS_SPLIT_SQL}) GROUP BY ALL
+"""
+
+TRAFFIC_MART_MERGED_SQL = f"WITH {_reconciled_sql(_MERGED_SPLIT_SQL)} SELECT {TRAFFIC_MART_COLUMNS_SQL} FROM tm"
+
 TRAFFIC_RECONCILIATION_SQL = f"""
 WITH {TRAFFIC_MART_CTE}
 SELECT date1,

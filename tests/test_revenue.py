@@ -26,3 +26,23 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     d = data_dir(scale)
     assert_same_bag(job(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_balanced_forecast_splits_turnover(spark, scale):
+    from pyspark.sql import functions as F
+
+    d = data_dir(scale)
+    rows = jobs.revenue_forecast_rows_balanced(spark, d)
+    parts = F.col("revenue_f") + F.col("developers_f") + F.col("to_seller_f")
+    bad = rows.where(
+        F.col("gross_f").isNotNull() & parts.isNotNull()
+        & (F.abs(F.col("gross_f") - parts) > F.lit(1e-6) * F.greatest(F.lit(1.0), F.abs("gross_f")))
+    )
+    assert bad.count() == 0
+    unpaid = rows.where((F.col("coef_paying_impressions_last") == 0) & (F.col("to_seller_f") != 0))
+    assert unpaid.count() == 0
+    assert rows.where(F.col("gross_f").isNotNull()).count() > 0
+    # the corrections change values, not rows
+    plain = jobs.revenue_forecast_rows(spark, d)
+    assert plain.count() == rows.count()

@@ -9,6 +9,7 @@ CASES = [
     (jobs.audience_share, jobs.AUDIENCE_SHARE_SQL),
     (jobs.requests_split_by_audience, jobs.REQUESTS_SPLIT_SQL),
     (jobs.traffic_mart, jobs.TRAFFIC_MART_SQL),
+    (jobs.traffic_mart_merged, jobs.TRAFFIC_MART_MERGED_SQL),
     (jobs.traffic_reconciliation, jobs.TRAFFIC_RECONCILIATION_SQL),
     (jobs.traffic_conservation_check, jobs.TRAFFIC_CONSERVATION_SQL),
     (jobs.channel_traffic_monthly, jobs.CHANNEL_TRAFFIC_MONTHLY_SQL),
