@@ -160,8 +160,12 @@ def revenue_rows(
     cells = rate_cells(rows)
     rates = monthly_rates(cells, seller_share_by_measure)
     last = last_known_rates(cells, rates)
-    rows = null_safe_join(rows, rates, RATE_GROUP)
-    rows = rows.join(last.select("format", "last_av", "last_pct_seller"), "format", "left")
+    # Both tables are keyed by a few low-cardinality columns, so a shuffle
+    # join would put whole formats into single tasks; they are broadcast.
+    # ``last`` has one row per display format (a value of the checked format
+    # lookup); ``rates`` one per billing format, month and billing measure.
+    rows = null_safe_join(rows, F.broadcast(rates), RATE_GROUP)
+    rows = rows.join(F.broadcast(last.select("format", "last_av", "last_pct_seller")), "format", "left")
     return forecast_revenue(rows, forecast_cutoff(payments), gate_seller_forecast)
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from admarts.functions import is_paid, month_of, paid_flag, safe_div
 from admarts.operators import forecast as fc
 from admarts.operators import revenue as rv
-from admarts.operators.dimensions import broadcast_if_small
 from admarts.sources import Sources, load_sources
 
 BACKTEST_FIRST_MONTH = dt.date(2024, 2, 1)
@@ -181,7 +180,8 @@ def fit_unit_prices(keys: DataFrame, last_month: dt.date, months: int = TRAIN_MO
 def predict_gross(keys: DataFrame, prices: DataFrame, fallback: F.Column) -> DataFrame:
     """``paid_units`` times the format's unit price, or ``fallback`` (a
     price for formats without training data); never negative."""
-    priced = keys.join(broadcast_if_small(prices), "adv_format_com", "left")
+    # one price per billing format, a value of the checked format lookup
+    priced = keys.join(F.broadcast(prices), "adv_format_com", "left")
     price = F.coalesce(F.col("unit_price"), fallback, F.lit(0.0))
     predicted = F.greatest(F.lit(0.0), F.coalesce(F.col("paid_units"), F.lit(0)) * price)
     return priced.withColumn("predicted_gross", predicted.cast("double"))
