@@ -47,12 +47,28 @@ def replace_traffic_months(mart: DataFrame, path: str) -> None:
     replace_months(_with_traffic_partition(mart), path, TRAFFIC_PARTITION)
 
 
-def read_traffic_mart(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored traffic mart row, with the 14 declared columns."""
+def _date_range(df: DataFrame, date_col: str, partition: str, date_from: str | None,
+                date_to: str | None) -> DataFrame:
+    """Rows with ``date_col`` in the closed range; the same bounds on the
+    month partition column let the scan skip whole months."""
+    if date_from is not None:
+        start = F.to_date(F.lit(date_from))
+        df = df.where((F.col(partition) >= F.trunc(start, "month")) & (F.col(date_col) >= start))
+    if date_to is not None:
+        end = F.to_date(F.lit(date_to))
+        df = df.where((F.col(partition) <= F.trunc(end, "month")) & (F.col(date_col) <= end))
+    return df
+
+
+def read_traffic_mart(spark: SparkSession, path: str, date_from: str | None = None,
+                      date_to: str | None = None) -> DataFrame:
+    """Stored traffic mart rows (all, or those dated in the closed range),
+    with the 14 declared columns."""
     stored = T.StructType(
         schemas.TRAFFIC_MART.fields + [T.StructField(TRAFFIC_PARTITION, T.DateType())]
     )
-    return spark.read.schema(stored).parquet(path).select(*schemas.TRAFFIC_MART.fieldNames())
+    rows = _date_range(spark.read.schema(stored).parquet(path), "date1", TRAFFIC_PARTITION, date_from, date_to)
+    return rows.select(*schemas.TRAFFIC_MART.fieldNames())
 
 
 def _revenue_rows(mart: DataFrame) -> DataFrame:
@@ -76,10 +92,13 @@ def replace_revenue_months(mart: DataFrame, path: str, from_month: str | None =
     replace_months(rows, path, REVENUE_PARTITION)
 
 
-def read_revenue_mart(spark: SparkSession, path: str) -> DataFrame:
+def read_revenue_mart(spark: SparkSession, path: str, date_from: str | None = None,
+                      date_to: str | None = None) -> DataFrame:
+    """Stored revenue mart rows (all, or those dated in the closed range)."""
     fields = [f for f in schemas.REVENUE_MART.fields if f.name != REVENUE_PARTITION]
     stored = T.StructType(fields + [T.StructField(REVENUE_PARTITION, T.DateType())])
-    return spark.read.schema(stored).parquet(path).select(*schemas.REVENUE_MART.fieldNames())
+    rows = _date_range(spark.read.schema(stored).parquet(path), "date", REVENUE_PARTITION, date_from, date_to)
+    return rows.select(*schemas.REVENUE_MART.fieldNames())
 
 
 def months_present(df: DataFrame, date_col: str) -> DataFrame:

@@ -65,3 +65,22 @@ def test_restate_is_idempotent_and_keeps_rows(spark, scratch):
     # the restated table holds exactly one copy of the mart
     full = sorted(spark_rows(jobs.revenue_mart_of(jobs.load_sources(spark, d))), key=str)
     assert twice == full
+
+
+def test_date_range_reads_only_its_months(spark, scratch):
+    import contextlib
+    import io
+
+    d = data_dir("sf0.001")
+    path = os.path.join(scratch, "aggregated_report")
+    jobs.build_traffic_mart(spark, d, path)
+    ranged = marts.read_traffic_mart(spark, path, date_from="2024-12-10", date_to="2025-01-05")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        ranged.explain()
+    assert "PartitionFilters: [isnotnull(month" in out.getvalue()
+    import datetime as dt
+
+    whole = marts.read_traffic_mart(spark, path)
+    want = sorted((r for r in spark_rows(whole) if dt.date(2024, 12, 10) <= r[0] <= dt.date(2025, 1, 5)), key=str)
+    assert sorted(spark_rows(ranged), key=str) == want and want
