@@ -2,6 +2,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from admarts import schemas
@@ -12,8 +13,7 @@ from tests.oracle import spark_rows
 
 def _landing(spark, df, landing, parts):
     """Split ``df`` into ``parts`` files by load time, oldest first."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at")))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("loaded_at")))
     for i in range(1, parts + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{landing}/{i:03d}")
 
@@ -39,6 +39,7 @@ def test_ingest_rejects_a_file_without_a_declared_column(spark, scratch):
     src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "requests_report.parquet"))
     landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
     src.coalesce(1).write.parquet(f"{landing}/001")
+    # a broken file made up for the test: the requests column is missing
     src.drop("requests").coalesce(1).write.parquet(f"{landing}/002")
     query = ingest.start_requests_ingest(spark, f"{landing}/*", table, ckpt, max_files=1)
     with pytest.raises(StreamingQueryException, match="missing column requests"):
@@ -51,6 +52,7 @@ def test_ingest_rejects_a_file_without_a_declared_column(spark, scratch):
 def test_ingest_rejects_a_changed_type(spark, scratch):
     src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "requests_report.parquet"))
     landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+    # a broken file made up for the test: requests stored as text
     src.withColumn("requests", F.col("requests").cast("string")).coalesce(1).write.parquet(f"{landing}/001")
     query = ingest.start_requests_ingest(spark, f"{landing}/*", table, ckpt)
     with pytest.raises(StreamingQueryException, match="requests"):
