@@ -46,7 +46,8 @@ def build_traffic_mart(spark: SparkSession, source_dir: str, path: str) -> None:
 def touched_months(src: Sources, since: str) -> list[dt.date]:
     """Months holding a request or delivery row loaded at or after ``since``
     (UTC). The result has at most one entry per calendar month."""
-    since_ts = F.to_timestamp(F.lit(since))
+    # read as UTC whatever the session time zone is
+    since_ts = F.lit(f"{since}Z").cast("timestamp")
     late = (
         src.requests.where(F.col("loaded_at") >= since_ts).select(month_of("date").alias("m"))
         .unionByName(src.impressions.where(F.col("loaded_at") >= since_ts).select(month_of("date").alias("m")))
