@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -82,3 +83,47 @@ class WordMemo:
             self.counts = np.concatenate([self.counts, counts])
             self.values = values if self.values is None else np.concatenate([self.values, values])
         return self.starts[found], self.counts[found], self.values
+
+
+_SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
+_SPACES_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in _SPACES)
+
+
+class Words:
+    """The words of a slice of texts: runs of characters other than blank, tab, line breaks and feeds.
+
+    ``distinct[codes[offsets[i]:offsets[i + 1]]]`` are the words of text i.
+    ``lower`` puts A to Z in lower case and leaves other letters.
+    """
+
+    def __init__(self, texts: pa.Array, lower: bool = False):
+        _, ends, data = texts.buffers()
+        data = (data.to_pybytes() if data else b"").translate(_SPACES_LOWER if lower else _SPACES)
+        texts = pa.Array.from_buffers(texts.type, len(texts), [None, ends, pa.py_buffer(data)], offset=texts.offset)
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy()
+        empty = pc.index(coded.dictionary, pa.scalar("", coded.dictionary.type)).as_py()
+        full = codes != empty
+        self.offsets = offsets_of(sum_by_row(full, offsets_of(pc.list_value_length(split).to_numpy())))
+        self.codes, self.distinct = codes[full], coded.dictionary
+
+
+def text_hash(texts: pa.Array) -> np.ndarray:
+    """64-bit hashes that depend on the texts alone."""
+    return pd.util.hash_array(texts.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of two hashes in order."""
+    x = (a ^ (np.uint64(b) if isinstance(b, int) else b) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) ^ (x >> np.uint64(32))
+
+
+def windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` neighbours, for the positions where a window can begin."""
+    n = len(hashes) - width + 1
+    out = hashes[: max(0, n)]
+    for k in range(1, width):
+        out = mix(out, hashes[k : k + n] if n > 0 else hashes[:0])
+    return out

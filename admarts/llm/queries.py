@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
-from admarts.llm import packing, token_files
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from admarts.llm import language, packing, quality, secret_scan, token_files
 from admarts.session import fresh_location
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Names this package's folder to Python workers, for sessions started elsewhere without installing it."""
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    root = str(Path(__file__).resolve().parents[2])
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    let_workers_import(spark)
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
@@ -24,17 +36,41 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path)
 
 
-url_verdicts = None
+def held_out_share(parts: int, part: int) -> Column:
+    """True for the documents that a model doesn't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
-document_languages = None
 
-sentence_pieces = None
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, source_dir)
+    held_out = held_out_share(4, 2)
+    return language.identify(docs, language.train(docs.where(~held_out)), held_out.alias("held_out"))
 
-secret_spans = None
 
-edit_fingerprints = None
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word, symbol, line and repetition counts of every document, and whether to keep it."""
+    docs = documents(spark, source_dir)
+    trusted = quality.trusted_ids(spark.read.parquet(f"{source_dir}/labels.parquet"))
+    return quality.assess(docs, quality.bucket_weights(docs, trusted))
+
 
-quality_verdicts = None
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document: counts by known form, a digest of those spans, and all spans."""
+    listed = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))"
+    known = "filter(spans, s -> s.kind != 'random')"
+    return secret_scan.find_secrets(documents(spark, source_dir)).select(
+        "doc_id",
+        *(F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(F.expr(listed.format(known)), 256).alias("base_sha256"),
+        F.expr(listed.format("spans")).alias("spans"))
+
+
+url_verdicts = None
+
+sentence_pieces = None
+
+edit_fingerprints = None
 
 near_duplicate_components = None
 
