@@ -116,7 +116,8 @@ def text_hash(texts: pa.Array) -> np.ndarray:
 
 def mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of two hashes in order."""
-    x = (a ^ (np.uint64(b) if isinstance(b, int) else b) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    spread_b = np.uint64(b * 0x9E3779B97F4A7C15 & (1 << 64) - 1) if isinstance(b, int) else b * np.uint64(0x9E3779B97F4A7C15)
+    x = (a ^ spread_b) * np.uint64(0xBF58476D1CE4E5B9)
     return (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) ^ (x >> np.uint64(32))
 
 

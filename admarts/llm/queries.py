@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from admarts.llm import language, packing, quality, secret_scan, token_files
+from admarts.llm import fingerprints, jaccard_join, language, packing, quality, secret_scan, token_files, url_filter
 from admarts.session import fresh_location
 
 
@@ -66,12 +66,33 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.expr(listed.format("spans")).alias("spans"))
 
 
-url_verdicts = None
+def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the smallest doc_id among its near duplicates and theirs."""
+    return jaccard_join.near_duplicates(documents(spark, source_dir))
+
+
+# (host, path, verdict); of the rules that fit a url the longest holds.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to crawl each page by its url."""
+    let_workers_import(spark)
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet")
+    return url_filter.judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
 
-sentence_pieces = None
 
-edit_fingerprints = None
+def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How alike the fingerprints of each document, of an edited version and of the next document are."""
+    return fingerprints.compare_edits(documents(spark, source_dir))
 
-near_duplicate_components = None
+
+sentence_pieces = None
 
 language_model_scores = None
