@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from admarts.llm import fingerprints, jaccard_join, language, packing, quality, secret_scan, token_files, url_filter
+from admarts.llm import fingerprints, jaccard_join, language, lm_scores, packing, quality, secret_scan, token_files, url_filter
 from admarts.session import fresh_location
 
 
@@ -93,6 +93,9 @@ def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     return fingerprints.compare_edits(documents(spark, source_dir))
 
 
-sentence_pieces = None
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each document is to word frequencies and to a language model of the others."""
+    return lm_scores.score_texts(documents(spark, source_dir), held_out_share(5, 1))
+
 
-language_model_scores = None
+sentence_pieces = None
