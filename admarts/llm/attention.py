@@ -72,6 +72,16 @@ class Windows:
         self.context, self.position = self.context.reshape(-1, STRIDE), self.position.reshape(-1, STRIDE)
         self.opens = np.zeros(len(self.context), bool)  # windows whose first block is empty
         self.opens[begins[:-1]] = True
+        self.ids = ids
+
+    def rows(self, every: int) -> np.ndarray:
+        """Every so many windows as the ids shown and the last one to score; -1 stands for ids that don't exist."""
+        chosen = np.flatnonzero(self.position[:, 0] >= 0)[::every]
+        out = np.hstack([self.context[chosen], self.context[chosen + 1], self.context[chosen, :1]])
+        position = self.position[chosen]
+        out[:, CONTEXT - STRIDE + 1 :] = np.where(position >= 0, self.ids[position].astype(np.int64), -1)
+        out[self.opens[chosen], :STRIDE] = -1
+        return out
 
 
 def shown(blocks: np.ndarray) -> np.ndarray:
@@ -142,19 +152,18 @@ class Trainer:
         self.squares = np.full((len(weights), 1), 1e-6, np.float32)
         self.seen = np.zeros(len(weights), np.int64)  # how many steps moved each row
 
-    def step(self, base: list[np.ndarray], windows: Windows, ids: np.ndarray, chosen: np.ndarray) -> None:
-        """One step of gradient descent on the ``chosen`` windows of texts with these ``ids``."""
-        context = np.hstack([windows.context[chosen], windows.context[chosen + 1]])
-        position = windows.position[chosen]
-        real = position >= 0
+    def step(self, base: list[np.ndarray], windows: np.ndarray) -> None:
+        """One step of gradient descent on rows of ``Windows.rows``."""
+        opens, context, wanted = windows[:, 0] < 0, np.maximum(windows[:, :CONTEXT], 0), windows[:, CONTEXT - STRIDE + 1 :]
+        real = wanted >= 0
         part = views(self.weights)
         embedded = part["embed"][context]
         asking = embedded[:, CONTEXT - STRIDE :]
         query, key, value = asking @ part["query"], embedded @ part["key"], embedded @ part["value"]
-        share = attend(part["near"], query, key, windows.opens[chosen])
+        share = attend(part["near"], query, key, opens)
         told = share @ value + asking @ part["last"]
         slopes = {name: np.zeros_like(rows) for name, rows in part.items() if name != "embed"}
-        flat, wanted = told[real], ids[position[real]].astype(np.int64)
+        flat, wanted = told[real], wanted[real]
         back = np.zeros_like(flat)
         for k, digit in enumerate(digits(wanted)):
             logits, gated, before = level(part, base, flat, wanted, k)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from admarts.llm.batches import Words, WordMemo, mix, offsets_of, slices, spread, sum_by_row
 
@@ -145,6 +146,6 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: Column) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(named, pa.string()), pa.array(np.where(lettered, share, 0.0))], names)
 
     columns = docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"), *keep)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.schema[1:]) + ", lang_pred string, score double"
-    names = [*columns.columns[1:], "lang_pred", "score"]
+    schema = StructType(list(columns.schema)[1:]).add("lang_pred", "string").add("score", "double")
+    names = schema.names
     return columns.mapInArrow(predict, schema)

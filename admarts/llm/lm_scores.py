@@ -1,9 +1,10 @@
 """Scores whole texts with a language model and with plain word frequencies.
 
 One pass over the training documents counts all their words and subword ids,
-and trains copies of a small attention model on every ``TRAIN_EVERY``-th
-window, one copy in each task. The copies are joined by a mean of each row of
-weights, weighted by how often a task trained it. A second pass scores every
+and keeps every ``TRAIN_EVERY``-th window of ids. Tasks then train copies of a
+small attention model on their shares of those windows. After each round the
+copies are joined by a mean of each row of weights, weighted by how often a
+task trained it, and the next round starts from there. A last pass scores every
 text.
 
 Word counts are kept by 64-bit hash. The ``COMMON_WORDS`` most frequent ones are
@@ -19,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
@@ -32,7 +32,8 @@ from admarts.llm.tokens import encoder, tokenizer_file
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 50256
 TRAIN_EVERY = 16
-WINDOWS_PER_STEP = 128
+WINDOWS_PER_STEP = 32
+ROUNDS = 3
 COMMON_WORDS = 1 << 19
 HELD_WORDS = 1 << 20  # distinct words a task counts before it passes them on
 END_WORD = int(text_hash(pa.array([""]))[0].astype(np.int64))  # no word is empty
@@ -51,16 +52,15 @@ def lowered(texts: pa.Array) -> pa.Array:
 
 
 def learn(training: DataFrame, folder: str | None = None) -> DataFrame:
-    """Rows of kind "word" (hash, count), "id" (subword id, count) and "row" (row of weights, steps, values)."""
+    """Rows of kind "word" (hash, count), "id" (subword id, count) and "window" (number, ids in it, ids)."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file(TOKENIZER, folder))
-        trainer = attention.Trainer(attention.fresh_weights())
         ids_seen, words, counts, texts = np.zeros(encode.size, np.int64), [], [], 0
 
         def rows(kind: str, keys: np.ndarray, n: np.ndarray, values: pa.Array | None = None) -> pa.RecordBatch:
-            values = pa.nulls(len(keys), pa.list_(pa.float32())) if values is None else values
-            return pa.RecordBatch.from_arrays([pa.array([kind] * len(keys)), pa.array(keys, pa.int64()), pa.array(n, pa.int64()), values], ["kind", "key", "n", "row"])
+            values = pa.nulls(len(keys), pa.list_(pa.int32())) if values is None else values
+            return pa.RecordBatch.from_arrays([pa.array([kind] * len(keys)), pa.array(keys, pa.int64()), pa.array(n, pa.int64()), values], ["kind", "key", "n", "ids"])
 
         for batch in slices(batches):
             found = Words(batch.column(0), lower=True)
@@ -74,27 +74,40 @@ def learn(training: DataFrame, folder: str | None = None) -> DataFrame:
                 words, counts = [], []
             ids, offsets = encode(lowered(batch.column(0)), END_ID)
             ids_seen += np.bincount(ids, minlength=encode.size)
-            base = attention.log_frequencies(ids_seen)
-            windows = attention.Windows(ids, offsets, END_ID)
-            chosen = np.flatnonzero(windows.position[:, 0] >= 0)[::TRAIN_EVERY]
-            for i in range(0, len(chosen), WINDOWS_PER_STEP):
-                trainer.step(base, windows, ids, chosen[i : i + WINDOWS_PER_STEP])
+            windows = attention.Windows(ids, offsets, END_ID).rows(TRAIN_EVERY)
+            values = pa.FixedSizeListArray.from_arrays(pa.array(windows.ravel().astype(np.int32)), windows.shape[1]).cast(pa.list_(pa.int32()))
+            yield rows("window", np.arange(len(windows)), np.full(len(windows), windows.shape[1]), values)
         if texts:
             yield rows("word", *merged([*words, np.array([END_WORD])], [*counts, np.array([texts])]))
             yield rows("id", np.flatnonzero(ids_seen), ids_seen[ids_seen > 0])
-            moved = np.flatnonzero(trainer.seen)
-            values = pa.FixedSizeListArray.from_arrays(pa.array(trainer.weights[moved].ravel()), attention.DIM).cast(pa.list_(pa.float32()))
-            yield rows("row", moved, trainer.seen[moved], values)
 
-    return stored(training.select(F.col("text").cast("string")).mapInArrow(gather, "kind string, key long, n long, row array<float>"), "learned")
+    return stored(training.select(F.col("text").cast("string")).mapInArrow(gather, "kind string, key long, n long, ids array<int>"), "learned")
 
 
-def mean_weights(learned: DataFrame) -> np.ndarray:
-    """The joined copies; rows that no task trained stay as they began."""
-    sums = [F.sum(F.col("row")[k] * F.col("n")).alias(f"d{k}") for k in range(attention.DIM)]
-    found = learned.where("kind = 'row'").groupBy("key").agg(F.sum("n").alias("n"), *sums).toPandas()
+def train(windows: DataFrame, base: list[np.ndarray]) -> np.ndarray:
+    """Weights of the model after ``ROUNDS`` rounds over ``windows`` (ids)."""
+    context = windows.sparkSession.sparkContext
     weights = attention.fresh_weights()
-    weights[found["key"].to_numpy(np.int64)] = found.iloc[:, 2:].to_numpy(np.float64) / found[["n"]].to_numpy(np.float64)
+    for _ in range(ROUNDS):
+        sent = context.broadcast((weights, base))
+
+        def learn_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights, base = sent.value
+            trainer = attention.Trainer(weights)
+            for batch in batches:
+                rows = batch.column(0).flatten().to_numpy().reshape(len(batch), -1).astype(np.int64)
+                for i in range(0, len(rows), WINDOWS_PER_STEP):
+                    trainer.step(base, rows[i : i + WINDOWS_PER_STEP])
+            moved = np.flatnonzero(trainer.seen)
+            columns = [moved, trainer.seen[moved], *trainer.weights[moved].T]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["row", "n", *dims])
+
+        dims = [f"d{k}" for k in range(attention.DIM)]
+        copies = windows.repartition(context.defaultParallelism).mapInArrow(learn_share, ", ".join(["row long, n long", *(f"{d} float" for d in dims)]))
+        means = copies.groupBy("row").agg(*((F.sum(F.col(d) * F.col("n")) / F.sum("n")).alias(d) for d in dims)).toPandas()
+        weights = weights.copy()  # a row that no task trained stays
+        weights[means["row"].to_numpy(np.int64)] = means[dims].to_numpy(np.float32)
+        sent.unpersist()
     return weights
 
 
@@ -113,8 +126,10 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     common = words.orderBy(F.desc("c"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
     ids = learned.where("kind = 'id'").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     ids_seen = np.bincount(ids["key"].to_numpy(np.int64), ids["n"].to_numpy(np.float64), minlength=END_ID + 1)
+    base = attention.log_frequencies(ids_seen)
+    weights = train(learned.where("kind = 'window'").select("ids"), base)
     sent = docs.sparkSession.sparkContext.broadcast(
-        (common["key"].to_numpy(np.int64), np.log10(common["c"].to_numpy(np.float64) + 0.5), mean_weights(learned), attention.log_frequencies(ids_seen)))
+        (common["key"].to_numpy(np.int64), np.log10(common["c"].to_numpy(np.float64) + 0.5), weights, base))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file(TOKENIZER, folder))

@@ -19,7 +19,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from admarts.llm.batches import Words, mix, offsets_of, slices, sum_by_row, text_hash, windows
 
@@ -30,6 +31,7 @@ MAX_REPEATED_PERCENT = 30
 # among trusted documents as in the whole corpus.
 MIN_SCORE = math.log(0.9)
 TRUSTED_DOCUMENTS = 20_000
+PRIOR = 2_000_000
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -94,16 +96,16 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     marked = docs.join(F.broadcast(trusted.withColumn("good", F.lit(True))), docs["doc_id"] == trusted["doc_id"], "left")
     texts = marked.select(docs["text"].cast("string").alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
     found = texts.mapInArrow(count, "bucket long, raw long, good long").groupBy("bucket").agg(F.sum("raw"), F.sum("good")).toPandas().to_numpy(np.int64)
-    counts = np.ones((2, BUCKETS))
-    counts[:, found[:, 0]] += found[:, 1:].T
-    if not found[:, 2].sum():
-        return np.zeros(BUCKETS, np.float32)
-    share = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return (share[1] - share[0]).astype(np.float32)
+    raw, good = np.zeros((2, BUCKETS))
+    raw[found[:, 0]], good[found[:, 0]] = found[:, 1], found[:, 2]
+    # The trusted documents count beside PRIOR n-grams spread as in the whole corpus, so few of them reject little.
+    raw = (raw + 1) / (raw + 1).sum()
+    good = (good + PRIOR * raw) / (good.sum() + PRIOR)
+    return np.log(good / raw).astype(np.float32)
 
 
-def assess(docs: DataFrame, weights: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
-    """doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, score of every row."""
+def assess(docs: DataFrame, weights: np.ndarray, *keep: Column, min_score: float = MIN_SCORE) -> DataFrame:
+    """doc_id, the columns of ``keep``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, score of every row."""
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +121,12 @@ def assess(docs: DataFrame, weights: np.ndarray, min_score: float = MIN_SCORE) -
             failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
             columns = [n, sum_by_row(length, words.offsets), sum_by_row(symbols, words.offsets), duplicate_lines(texts), repeated,
                        failed, ~failed & (score >= min_score), score]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names)
-
-    schema = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "base_failed boolean, kept boolean, score double")
-    names = [field.split()[0] for field in schema.split(", ")]
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(judge, schema)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], *map(pa.array, columns)], names)
+
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
+    schema = StructType([f for f in columns.schema if f.name != "text"])
+    for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"):
+        schema = schema.add(name, "long")
+    schema = schema.add("base_failed", "boolean").add("kept", "boolean").add("score", "double")
+    names = schema.names
+    return columns.mapInArrow(judge, schema)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from admarts.llm import fingerprints, jaccard_join, language, lm_scores, packing, quality, secret_scan, token_files, url_filter
+from admarts.llm import fingerprints, jaccard_join, language, lm_scores, packing, quality, secret_scan, sentence_pieces, token_files, url_filter
 from admarts.session import fresh_location
 
 
@@ -98,4 +98,6 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return lm_scores.score_texts(documents(spark, source_dir), held_out_share(5, 1))
 
 
-sentence_pieces = None
+def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The subword ids of every document, with a check that they decode to its text."""
+    return sentence_pieces.encode_pieces(documents(spark, source_dir))

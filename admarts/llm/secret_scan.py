@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from admarts.llm.batches import slices
 from admarts.llm.tokens import tokenizer_file
@@ -66,20 +67,51 @@ def random_spans(text: str, known: list[tuple[int, int, int]], encoding, most: f
     return found
 
 
+def batch_spans(texts: pa.Array, encoding) -> list[list[tuple[int, int, int]]]:
+    """The spans of each text, by start and then kind."""
+    spans = [[]] * len(texts)
+    for i in pc.indices_nonzero(pc.match_substring_regex(texts, HINT)).to_pylist():
+        text = texts[i].as_py()
+        known = known_spans(text)
+        spans[i] = sorted(known + random_spans(text, known, encoding))
+    return spans
+
+
 def find_secrets(docs: DataFrame, vocabulary_file: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> DataFrame:
     """doc_id and spans of every row, an array of (start, end, kind) in code points, by start and then kind."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = vocabulary(tokenizer_file(vocabulary_file, folder))
         for batch in slices(batches):
-            hinted = pc.match_substring_regex(batch.column(1), HINT)
-            spans = [[]] * len(batch)
-            for i in pc.indices_nonzero(hinted).to_pylist():
-                text = batch.column(1)[i].as_py()
-                known = known_spans(text)
-                spans[i] = [{"start": a, "end": b, "kind": KINDS[k]} for a, k, b in sorted(known + random_spans(text, known, encoding))]
+            spans = [[{"start": a, "end": b, "kind": KINDS[k]} for a, k, b in found] for found in batch_spans(batch.column(1), encoding)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])
 
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         scan, "doc_id long, spans array<struct<start: long, end: long, kind: string>>")
+
+
+def without_spans(text: str, spans: list[tuple[int, int, int]], mask: str = "[secret]") -> str:
+    """The text with each span, or run of overlapping spans, replaced by ``mask``."""
+    out, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            out += [text[at:start], mask]
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+def mask_secrets(docs: DataFrame, *keep: Column, vocabulary_file: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> DataFrame:
+    """The columns of ``keep``, and masked: the text without its secrets, or NULL for texts that have none."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = vocabulary(tokenizer_file(vocabulary_file, folder))
+        for batch in slices(batches):
+            texts = batch.column(0)
+            masked = [without_spans(texts[i].as_py(), found) if found else None for i, found in enumerate(batch_spans(texts, encoding))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(masked, pa.string())], names)
+
+    columns = docs.select(F.col("text").cast("string"), *keep)
+    schema = StructType(list(columns.schema)[1:]).add("masked", "string")
+    names = schema.names
+    return columns.mapInArrow(scan, schema)
