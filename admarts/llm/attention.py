@@ -26,6 +26,7 @@ _SIZES = {"embed": BASE**3, "query": DIM, "key": DIM, "value": DIM, "last": DIM,
 _STARTS = dict(zip(_SIZES, np.cumsum([0, *_SIZES.values()])[:-1].tolist()))
 ROWS = sum(_SIZES.values())
 _LATER = np.where(np.arange(CONTEXT)[None, :] > np.arange(STRIDE)[:, None] + CONTEXT - STRIDE, np.float32(-1e9), np.float32(0))
+_ONES = np.ones(BASE, np.float32)
 _DISTANCE = np.clip(np.arange(STRIDE)[:, None] + CONTEXT - STRIDE - np.arange(CONTEXT)[None, :], 0, None)
 
 
@@ -120,7 +121,7 @@ def level(part: dict[str, np.ndarray], base: list[np.ndarray], told: np.ndarray,
     return np.minimum(logits, 60, out=logits), gated, before
 
 
-def log10_scores(weights: np.ndarray, base: list[np.ndarray], ids: np.ndarray, offsets: np.ndarray, start_id: int, batch: int = 1024) -> np.ndarray:
+def log10_scores(weights: np.ndarray, base: list[np.ndarray], ids: np.ndarray, offsets: np.ndarray, start_id: int, batch: int = 256) -> np.ndarray:
     """The log10 probability of every id given the ids before it in its text."""
     part = views(weights)
     tables = project(part)
@@ -139,7 +140,7 @@ def log10_scores(weights: np.ndarray, base: list[np.ndarray], ids: np.ndarray, o
         for k, digit in enumerate(digits(wanted)):
             logits = level(part, base, told, wanted, k)[0]
             total += logits[np.arange(len(wanted)), digit]
-            total -= np.log(np.exp(logits, out=logits).sum(axis=1))
+            total -= np.log(np.exp(logits, out=logits) @ _ONES)
         out[position[real]] = total / np.log(10)
     return out
 

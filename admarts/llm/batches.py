@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 # Text per slice; a single longer document is a slice of its own.
 SLICE_BYTES = 8 << 20
+# Distinct words a task counts before it passes the counts on.
+HELD_WORDS = 1 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -128,3 +130,9 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(1, width):
         out = mix(out, hashes[k : k + n] if n > 0 else hashes[:0])
     return out
+
+
+def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several lists, sorted, and the sums of their counts."""
+    distinct, code = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(code, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)

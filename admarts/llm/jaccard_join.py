@@ -1,6 +1,6 @@
 """Exact near duplicates: documents whose sets of word n-grams overlap enough.
 
-All sets are sorted by one order: n-grams of few documents first. Two similar
+All sets are sorted by one order: n-grams with a rare word first. Two similar
 sets must then share an n-gram near their beginnings, so
 
 1. documents with equal sets become one class;
@@ -15,9 +15,9 @@ sets must then share an n-gram near their beginnings, so
 A block too large for one task is cut into parts, and each two parts meet in a
 task of their own, so no link is lost and no task holds an unbounded group.
 
-The order only steers the cost. It marks as frequent the n-grams that several
-documents of one task share; every n-gram is looked at, and any order gives the
-same result.
+The order only steers the cost: an n-gram can't be in more places than its
+rarest word, so few unrelated documents share an early one. Every n-gram is
+looked at, and any order gives the same result.
 """
 
 from __future__ import annotations
@@ -29,45 +29,61 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from admarts.llm.batches import Words, mix, slices, text_hash, windows
+from admarts.llm.batches import HELD_WORDS, Words, merged, mix, slices, text_hash, windows
 from admarts.llm.components import components, stored
 
 WORDS = 4
 MIN_PERCENT = 85
-SHARED_BY = 8  # documents of one slice that make an n-gram frequent
-FREQUENT = 1 << 20  # most n-grams that the order marks
+RANKED_WORDS = 1 << 20  # most frequent words; all others rank as rarest in the order
 BLOCK_NGRAMS = 2_000_000  # n-grams in a part of a large block
 
 
-def ngram_sets(texts: pa.Array, width: int, frequent: np.ndarray) -> list[np.ndarray]:
-    """The distinct n-grams of every text as sorted numbers; those of ``frequent`` come last."""
+def ngram_sets(texts: pa.Array, width: int, ranked: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """The distinct n-grams of every text as sorted numbers, by the rank of the rarest word and then by hash.
+
+    ``ranked`` holds the sorted hashes of frequent words and their ranks, 1 to 31.
+    """
     words = Words(texts, lower=True)
-    hashes = text_hash(words.distinct)[words.codes]
-    grams = windows(hashes, width) >> np.uint64(1)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-        grams = grams | ((frequent[at] == grams).astype(np.uint64) << np.uint64(63))
+    distinct, (known, ranks) = text_hash(words.distinct), ranked
+    rank = np.zeros(len(distinct), np.uint64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+        rank = np.where(known[at] == distinct, ranks[at], 0).astype(np.uint64)
+    hashes, rank = distinct[words.codes], rank[words.codes]
+    grams = windows(hashes, width)
+    if len(grams):
+        rarest = np.lib.stride_tricks.sliding_window_view(rank, width).min(axis=1)
+        grams = grams >> np.uint64(5) | rarest << np.uint64(59)
     out = []
     for a, b in zip(words.offsets[:-1], words.offsets[1:]):
         if b - a >= width:
             out.append(np.unique(grams[a : b - width + 1]))
         else:  # fewer words than an n-gram has: all of them as one, kept apart by their number
-            out.append(mix(windows(hashes[a:b], b - a), int(b - a)) >> np.uint64(1) if b > a else hashes[:0])
+            out.append(mix(windows(hashes[a:b], b - a), int(b - a)) >> np.uint64(5) if b > a else hashes[:0])
     return out
 
 
-def frequent_ngrams(docs: DataFrame, width: int) -> np.ndarray:
-    """Sorted n-grams that ``SHARED_BY`` documents of some slice share, the ``FREQUENT`` most common at most."""
+def ranked_words(docs: DataFrame, limit: int = RANKED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The ``limit`` most frequent words of all texts as sorted hashes, with the logarithm of their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [], []
         for batch in slices(batches):
-            grams, n = np.unique(np.concatenate(ngram_sets(batch.column(0), width, np.zeros(0, np.uint64))), return_counts=True)
-            shared = n >= SHARED_BY
-            yield pa.RecordBatch.from_arrays([pa.array(grams[shared].astype(np.int64)), pa.array(n[shared])], ["gram", "n"])
-
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").toPandas()["gram"]
-    return np.sort(top.to_numpy(np.int64).astype(np.uint64))
+            words = Words(batch.column(0), lower=True)
+            keys.append(text_hash(words.distinct))
+            counts.append(np.bincount(words.codes, minlength=len(words.distinct)))
+            keys, counts = ([x] for x in merged(keys, counts))
+            if len(keys[0]) > HELD_WORDS:
+                yield pa.RecordBatch.from_arrays([pa.array(keys[0].astype(np.int64)), pa.array(counts[0])], ["word", "n"])
+                keys, counts = [], []
+        if keys:
+            yield pa.RecordBatch.from_arrays([pa.array(keys[0].astype(np.int64)), pa.array(counts[0])], ["word", "n"])
+
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(limit).toPandas()
+    known = top["word"].to_numpy(np.int64).astype(np.uint64)
+    order = np.argsort(known)
+    return known[order], np.clip(np.log2(np.maximum(2, top["n"].to_numpy(np.float64)[order])), 1, 31).astype(np.uint8)
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
@@ -138,7 +154,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERC
     they equal a row that has one.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, width))
+    sent = docs.sparkSession.sparkContext.broadcast(ranked_words(docs))
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from admarts.llm import attention
-from admarts.llm.batches import Words, slices, sum_by_row, text_hash
+from admarts.llm.batches import HELD_WORDS, Words, merged, slices, sum_by_row, text_hash
 from admarts.llm.components import stored
 from admarts.llm.tokens import encoder, tokenizer_file
 
@@ -35,15 +35,9 @@ TRAIN_EVERY = 16
 WINDOWS_PER_STEP = 32
 ROUNDS = 3
 COMMON_WORDS = 1 << 19
-HELD_WORDS = 1 << 20  # distinct words a task counts before it passes them on
 END_WORD = int(text_hash(pa.array([""]))[0].astype(np.int64))  # no word is empty
 
 
-def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, code = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(code, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
-
-
 def lowered(texts: pa.Array) -> pa.Array:
     """A to Z in lower case."""
     table = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))

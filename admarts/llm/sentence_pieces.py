@@ -50,7 +50,9 @@ class PieceModel:
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(len(self.pieces)) if model.is_byte(i)}
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i] and not model.is_byte(i)}
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
-        self.byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.spelled = [p.encode() for p in self.pieces]
+        for byte, i in self.bytes.items():
+            self.spelled[i] = bytes([byte])
         self.fit: dict[tuple[str, str], bool] = {}
         self.memo = WordMemo(self._encode_units)
 
@@ -110,10 +112,22 @@ class PieceModel:
         return [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
 
     def encode_unit(self, text: str) -> list[int]:
-        if not text:
-            return []
-        ending = self.walk(text, 0, len(text), [])
-        return self.to_ids(self.trace(ending, len(text), next(iter(ending[len(text)])), 0))
+        """The path of weight 0 through a word, searched depth first with long pieces before short ones."""
+        path, at, dead = [], 0, set()  # dead: pieces with their ends from which no path leads on
+        options = [self.starting(text, 0)]
+        while at < len(text):
+            while options[-1]:
+                piece = options[-1].pop()
+                if (at + len(piece), piece) not in dead and (not path or self.fits(path[-1], piece)):
+                    path.append(piece)
+                    at += len(piece)
+                    options.append(self.starting(text, at))
+                    break
+            else:
+                options.pop()
+                dead.add((at, path[-1]))
+                at -= len(path.pop())
+        return self.to_ids(path)
 
     def _encode_units(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = [self.encode_unit(u) for u in units.to_pylist()]
@@ -135,7 +149,7 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text with its spaces marked; a whole text begins with one mark more than it has."""
-        return b"".join(self.byte_of.get(i) or self.pieces[i].encode() for i in ids).decode()
+        return b"".join([self.spelled[i] for i in ids]).decode()
 
 
 @functools.lru_cache(maxsize=2)
@@ -174,7 +188,7 @@ def encode_pieces(docs: DataFrame, file: str = "piece_bpe_32k.model", folder: st
     def batch_of(ids: list, chunks: list, found: list[np.ndarray], wanted: list[str], model: PieceModel) -> pa.RecordBatch:
         columns = [pa.array(ids, pa.int64()), pa.array(chunks, pa.int32()), pa.array([len(x) for x in found], pa.int64()),
                    pa.array([zlib.crc32(np.asarray(x, "<u4")) for x in found], pa.int64()),
-                   pa.array([model.decode(list(x)) == w for x, w in zip(found, wanted)]), pa.array(found, pa.list_(pa.int32()))]
+                   pa.array([model.decode(x.tolist()) == w for x, w in zip(found, wanted)]), pa.array(found, pa.list_(pa.int32()))]
         return pa.RecordBatch.from_arrays(columns, names)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
