@@ -1,9 +1,7 @@
 """Lookups: device and placement conformance, channel classification.
 
-Lookup tables are joined with a broadcast only after their size has been
-checked (:func:`broadcast_if_small`); a lookup that grows past the bound is
-joined with an ordinary shuffle join instead, and adaptive execution may still
-broadcast it at run time.
+Lookups are joined plainly: Spark broadcasts them while its size statistics
+allow, and adaptive execution decides again at run time.
 """
 
 from __future__ import annotations
@@ -14,31 +12,10 @@ from pyspark.sql import functions as F
 from admarts import schemas
 from admarts.functions import channel, or_no_data
 
-# Largest lookup, in rows, that is shipped to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
-
-    The check runs a bounded count (``limit(max_rows + 1)``), once per distinct
-    plan and session, so its cost does not grow with the lookup.
-    """
-    key = (id(df.sparkSession), df.semanticHash())
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
 
 def device_lookup(devices: DataFrame) -> DataFrame:
     """model_mapping reduced to the join key and the two labels."""
-    return broadcast_if_small(
-        devices.select("eid2", F.col("model").alias("_model"), F.col("surface_group").alias("_surface_group"))
-    )
+    return devices.select("eid2", F.col("model").alias("_model"), F.col("surface_group").alias("_surface_group"))
 
 
 def conform_devices(facts: DataFrame, devices: DataFrame, default_labels: bool = True) -> DataFrame:
@@ -55,9 +32,7 @@ def conform_devices(facts: DataFrame, devices: DataFrame, default_labels: bool =
 
 
 def format_lookup(formats: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        formats.select("pad_id", "block_id", "adv_format1", "block_inventar", "bp_format", "adv_format_com")
-    )
+    return formats.select("pad_id", "block_id", "adv_format1", "block_inventar", "bp_format", "adv_format_com")
 
 
 def conform_formats(facts: DataFrame, formats: DataFrame) -> DataFrame:
@@ -69,7 +44,7 @@ def conform_formats(facts: DataFrame, formats: DataFrame) -> DataFrame:
 
 def display_format(facts: DataFrame, formats: DataFrame, name: str = "format") -> DataFrame:
     """Attach the display format (``adv_format1``, ``'no data'`` if unmapped)."""
-    lookup = broadcast_if_small(formats.select("pad_id", "block_id", F.col("adv_format1").alias("_fmt")))
+    lookup = formats.select("pad_id", "block_id", F.col("adv_format1").alias("_fmt"))
     return facts.join(lookup, on=["pad_id", "block_id"], how="left").withColumn(
         name, or_no_data("_fmt")
     ).drop("_fmt")

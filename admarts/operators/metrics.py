@@ -120,9 +120,12 @@ def kpi_slice(
     flight_ids: Sequence[int] | None = None,
     channel_name: str | None = None,
     by: Sequence[str] = ("date", "format", "model2"),
+    format_groups: Sequence[str] | None = None,
+    models: Sequence[str] | None = None,
+    apps: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Filter revenue rows by day range, formats, campaigns and channel, then
-    break down by ``by``. ``None`` means no restriction. The filters are
+    """Filter revenue rows by day range, formats, format groups, device models,
+    campaigns, apps and channel, then break down by ``by``. ``None`` means no restriction. The filters are
     plain column predicates, so Catalyst pushes the date range and format
     list towards the scans."""
     cond = F.lit(True)
@@ -130,10 +133,10 @@ def kpi_slice(
         cond = cond & (F.col("date") >= F.to_date(F.lit(date_from)))
     if date_to is not None:
         cond = cond & (F.col("date") <= F.to_date(F.lit(date_to)))
-    if formats is not None:
-        cond = cond & F.col("format").isin(*formats)
-    if flight_ids is not None:
-        cond = cond & F.col("flight_id").isin(*flight_ids)
+    wanted = {"format": formats, "block_inventar1": format_groups, "model2": models, "flight_id": flight_ids, "app_name": apps}
+    for column, values in wanted.items():
+        if values is not None:
+            cond = cond & F.col(column).isin(*values)
     if channel_name is not None:
         cond = cond & (channel("model2") == channel_name)
     return revenue.where(cond).groupBy(*by).agg(

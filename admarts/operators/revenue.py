@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from admarts import schemas
 from admarts.functions import month_of, platform_share, safe_div
-from admarts.operators.dimensions import broadcast_if_small, conform_formats
+from admarts.operators.dimensions import conform_formats
 
 CAMPAIGN_MONTH = ["flight_id", "adv_format_com", "datem"]
 
@@ -31,9 +31,7 @@ def billable_units(impressions: DataFrame, measures: DataFrame,
     exactly ``view_measure``, otherwise raw impressions. A repeated measure
     row repeats the delivery row; a missing one leaves ``measure`` NULL.
     """
-    lookup = broadcast_if_small(
-        measures.select("flight_id", F.col("month_").alias("datem"), "measure")
-    )
+    lookup = measures.select("flight_id", F.col("month_").alias("datem"), "measure")
     rows = impressions.withColumn("datem", month_of("date")).join(lookup, ["flight_id", "datem"], "left")
     return rows.withColumns({
         "tru_imp": F.col("impressions"),

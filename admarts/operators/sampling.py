@@ -35,9 +35,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], k: int, seed: int)
     strata = list(strata)
     keyed = rows.withColumn("_key", F.rand(seed))
     sizes = keyed.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
-    # strata are few (for the audit sample: months times display formats),
-    # and checking their number would run the input once more
-    sizes = F.broadcast(sizes.withColumn("_keep", keep_probability(k, F.col("_n"))))
+    sizes = sizes.withColumn("_keep", keep_probability(k, F.col("_n")))
     order = Window.partitionBy(*strata).orderBy("_key")
 
     passed = keyed.join(sizes, strata).where(F.col("_key") < F.col("_keep"))
@@ -47,7 +45,6 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], k: int, seed: int)
         .where(F.col("_got") < F.least(F.lit(k), F.col("_n")))
         .select(*strata)
     )
-    short = F.broadcast(short)
     first = ranked.where(F.col("_rank") <= k).join(short, strata, "left_anti")
     again = (
         keyed.join(short, strata)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from admarts import schemas
 from admarts.functions import channel, or_no_data, round_half_up, safe_div
-from admarts.operators.dimensions import broadcast_if_small, conform_devices, conform_formats
+from admarts.operators.dimensions import conform_devices, conform_formats
 
 # Grain of the daily sums.
 DAY_CELL = ["date", "pad_id", "block_id", "app_idn", "space_idn", "model", "surface_group"]
@@ -82,7 +82,7 @@ def split_by_share(
     NULL); several share rows on a day give one pair each. Other rows pass
     through. ``requests`` becomes DOUBLE and nothing is rounded or re-summed.
     """
-    source_shares = broadcast_if_small(
+    source_shares = (
         shares.where(F.col("model") == source).select(
             F.col("server_received_date").alias("date"), F.col("model"), F.col("pct").alias("_pct")
         )

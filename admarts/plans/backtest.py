@@ -29,8 +29,8 @@ from admarts.sources import Sources, load_sources
 BACKTEST_FIRST_MONTH = dt.date(2024, 2, 1)
 # Campaign-months up to this month train the price model.
 TRAIN_LAST_MONTH = dt.date(2024, 9, 1)
-# How many of the latest training months the unit prices come from.
-TRAIN_MONTHS = 3
+# A training month weighs this many times as much as the month before it.
+MONTH_WEIGHT = 4
 
 
 def _months(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -103,7 +103,7 @@ def forecast_backtest_rolling(spark: SparkSession, source_dir: str,
 
     actual_rows = rv.revenue_actuals(src.impressions, src.measures, src.formats, src.payments)
     daily = daily_rate_inputs(fc.with_devices(actual_rows, src.devices))
-    cutoffs = F.broadcast(replay_cutoffs(src.payments, months))
+    cutoffs = replay_cutoffs(src.payments, months)
 
     # unit prices per replay: the months before M, with M's paid cutoff
     history = reduce(DataFrame.unionByName, [
@@ -156,39 +156,45 @@ def campaign_months(src: Sources) -> DataFrame:
     )
 
 
-def training_prices(keys: DataFrame, last_month: dt.date, months: int = TRAIN_MONTHS) -> DataFrame:
-    """Turnover per paid unit of each paid campaign-month in the latest
-    ``months`` training months up to ``last_month``."""
-    first = F.add_months(F.lit(last_month), 1 - months)
+def training_prices(keys: DataFrame, last_month: dt.date) -> DataFrame:
+    """Turnover per paid unit of each paid campaign-month up to ``last_month``,
+    with a weight that falls with its age and is 1 at least."""
     train = keys.where(
         F.col("gross_rk").isNotNull() & (F.col("paid_units") > 0)
-        & (F.col("month") <= F.lit(last_month)) & (F.col("month") >= first)
+        & (F.col("month") <= F.lit(last_month))
     )
-    return train.withColumn("price", safe_div("gross_rk", "paid_units"))
+    age = F.months_between(F.lit(last_month), F.col("month"))
+    weight = F.greatest(F.lit(1), F.round(F.lit(1_000_000) / F.pow(F.lit(MONTH_WEIGHT), age))).cast("long")
+    return train.withColumns({"price": safe_div("gross_rk", "paid_units"), "weight": weight})
 
 
 def _median(c: str) -> F.Column:
-    return F.percentile_approx(c, 0.5, 10_000)
+    return F.percentile(c, 0.5, F.col("weight"))
 
 
-def fit_unit_prices(keys: DataFrame, last_month: dt.date, months: int = TRAIN_MONTHS) -> DataFrame:
-    """Median training price per billing format (one row per format)."""
-    return training_prices(keys, last_month, months).groupBy("adv_format_com").agg(
-        _median("price").alias("unit_price"))
+def fit_unit_prices(keys: DataFrame, last_month: dt.date) -> DataFrame:
+    """Median training price per campaign and billing format, and per billing
+    format over all campaigns (with a NULL ``flight_id``)."""
+    prices = training_prices(keys, last_month)
+    own = prices.groupBy("flight_id", "adv_format_com").agg(_median("price").alias("unit_price"))
+    shared = prices.groupBy("adv_format_com").agg(_median("price").alias("unit_price"))
+    return own.where(F.col("flight_id").isNotNull()).unionByName(
+        shared.withColumn("flight_id", F.lit(None).cast("long")))
 
 
 def predict_gross(keys: DataFrame, prices: DataFrame, fallback: F.Column) -> DataFrame:
-    """``paid_units`` times the format's unit price, or ``fallback`` (a
-    price for formats without training data); never negative."""
-    # one price per billing format, a value of the checked format lookup
-    priced = keys.join(F.broadcast(prices), "adv_format_com", "left")
-    price = F.coalesce(F.col("unit_price"), fallback, F.lit(0.0))
-    predicted = F.greatest(F.lit(0.0), F.coalesce(F.col("paid_units"), F.lit(0)) * price)
+    """``paid_units`` times the campaign's own unit price, else its format's,
+    else ``fallback``; never negative, and NULL if nothing could be learned."""
+    own = prices.where(F.col("flight_id").isNotNull()).withColumnRenamed("unit_price", "own_price")
+    shared = prices.where(F.col("flight_id").isNull()).drop("flight_id")
+    priced = keys.join(own, ["flight_id", "adv_format_com"], "left").join(shared, "adv_format_com", "left")
+    price = F.coalesce("own_price", "unit_price", fallback)
+    predicted = F.when(price.isNotNull(), F.greatest(F.lit(0.0), F.coalesce(F.col("paid_units"), F.lit(0)) * price))
     return priced.withColumn("predicted_gross", predicted.cast("double"))
 
 
 def fitted_model(keys: DataFrame, last_month: dt.date) -> tuple[DataFrame, F.Column]:
-    """Per-format prices and the overall median price as a scalar."""
+    """Prices by campaign and by format, and the overall median price as a scalar."""
     overall = training_prices(keys, last_month).select(_median("price")).scalar()
     return fit_unit_prices(keys, last_month), overall
 

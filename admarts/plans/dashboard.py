@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from admarts.functions import channel, is_paid, month_of, safe_div, sum_or_zero
 from admarts.operators import metrics as kpi
 from admarts.plans.revenue import mart_rows
-from admarts.plans.revenue import REVENUE_FORECAST_CTE
-from admarts.plans.traffic import TRAFFIC_MART_CTE, traffic_mart
+from admarts.plans.traffic import traffic_mart
 from admarts.sources import read_table
 
 # Default run of the dashboard slice.
@@ -48,8 +47,9 @@ def kpi_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_slice(spark: SparkSession, source_dir: str, date_from: str = SLICE_DATE_FROM,
               date_to: str = SLICE_DATE_TO, formats=SLICE_FORMATS, flight_ids=None,
-              channel_name: str = SLICE_CHANNEL) -> DataFrame:
-    out = kpi.kpi_slice(mart_rows(spark, source_dir), date_from, date_to, formats, flight_ids, channel_name)
+              channel_name: str = SLICE_CHANNEL, format_groups=None, models=None, apps=None) -> DataFrame:
+    out = kpi.kpi_slice(mart_rows(spark, source_dir), date_from, date_to, formats, flight_ids, channel_name,
+                        format_groups=format_groups, models=models, apps=apps)
     return out.select("date", "format", "model2", "units", "gross_ff", "revenue_ff")
 
 
@@ -207,51 +207,7 @@ def campaign_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("flight_id", "month", "units", "gross_ff", "revenue_ff", status.alias("status"))
 
 
-# --- SQL statements of the same results ------------------------------------
-
-def _by_grain(body: str) -> str:
-    """``body`` uses {g} for the grain name and {p} for the period start of ``d``."""
-    parts = []
-    for g, p in (("day", "d"), ("week", "CAST(date_trunc('week', d) AS DATE)"),
-                 ("month", "CAST(date_trunc('month', d) AS DATE)")):
-        parts.append(body.replace("{g}", f"'{g}'").replace("{p}", p))
-    return " UNION ALL ".join(f"({x})" for x in parts)
-
-
-KPI_CTR_SQL = f"""
-WITH {TRAFFIC_MART_CTE}, t AS (SELECT *, date1 AS d FROM tm),
-g AS ({_by_grain(
-    "SELECT {g} AS grain, {p} AS period_start, format, eid22, "
-    "CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks, CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions "
-    "FROM t GROUP BY 1, 2, 3, 4")})
-SELECT *, CAST(clicks AS DOUBLE) / nullif(impressions, 0) AS ctr FROM g
-"""
-
-KPI_FILL_RATE_SQL = f"""
-WITH {TRAFFIC_MART_CTE}, t AS (SELECT *, date1 AS d FROM tm),
-g AS ({_by_grain(
-    "SELECT {g} AS grain, {p} AS period_start, format, eid22, "
-    "CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests, CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions "
-    "FROM t GROUP BY 1, 2, 3, 4")})
-SELECT *, CAST(impressions AS DOUBLE) / nullif(requests, 0) AS fill_rate FROM g
-"""
-
-KPI_CPM_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}, t AS (SELECT *, date AS d FROM rf),
-g AS ({_by_grain(
-    "SELECT {g} AS grain, {p} AS period_start, format, sum(revenue_ff) AS revenue_ff, "
-    "CAST(coalesce(sum(tru_imp), 0) AS BIGINT) AS impressions FROM t GROUP BY 1, 2, 3")})
-SELECT *, 1000.0 * revenue_ff / nullif(impressions, 0) AS cpm FROM g
-"""
-
-KPI_REVENUE_SERIES_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}, t AS (SELECT *, date AS d FROM rf)
-{_by_grain(
-    "SELECT {g} AS grain, {p} AS period_start, format, sum(revenue) AS revenue, sum(revenue_f) AS revenue_f, "
-    "sum(revenue_ff) AS revenue_ff, sum(gross) AS gross, sum(gross_f) AS gross_f, sum(gross_ff) AS gross_ff "
-    "FROM t GROUP BY 1, 2, 3")}
-"""
-
+# The latest readings as a SQL statement.
 AUDIENCE_BY_PERIOD_SQL = """
 WITH a AS (
   SELECT 'day' AS grain, server_received_date AS period_start, * FROM xau_b2b2c WHERE metric = 'dau'
@@ -268,128 +224,3 @@ r AS (
 )
 SELECT grain, period_start, model, active_users, reading_date FROM r WHERE rn = 1
 """
-
-KPI_FREQUENCY_SQL = f"""
-WITH {TRAFFIC_MART_CTE}, t AS (SELECT *, date1 AS d FROM tm),
-imp AS ({_by_grain(
-    "SELECT {g} AS grain, {p} AS period_start, eid22 AS model, "
-    "CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions FROM t GROUP BY 1, 2, 3")}),
-aud AS ({AUDIENCE_BY_PERIOD_SQL})
-SELECT imp.grain, imp.period_start, imp.model, imp.impressions, nullif(aud.active_users, 0) AS users,
-       CAST(imp.impressions AS DOUBLE) / nullif(aud.active_users, 0) AS frequency
-FROM imp LEFT JOIN aud ON imp.grain = aud.grain AND imp.period_start = aud.period_start AND imp.model = aud.model
-"""
-
-KPI_SLICE_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT date, format, model2, CAST(sum(u) AS BIGINT) AS units, sum(gross_ff) AS gross_ff, sum(revenue_ff) AS revenue_ff
-FROM rf
-WHERE date BETWEEN DATE '{SLICE_DATE_FROM}' AND DATE '{SLICE_DATE_TO}'
-  AND format IN ({", ".join(f"'{f}'" for f in SLICE_FORMATS)})
-  AND (CASE WHEN model2 = 'Model X02' THEN 'b2b2c' ELSE 'b2c' END) = '{SLICE_CHANNEL}'
-GROUP BY 1, 2, 3
-"""
-
-REVENUE_PER_USER_MONTHLY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-aud AS ({AUDIENCE_BY_PERIOD_SQL}),
-g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, model2, sum(revenue_ff) AS revenue_ff FROM rf GROUP BY 1, 2)
-SELECT g.month, g.model2, g.revenue_ff, aud.active_users AS mau, g.revenue_ff / nullif(aud.active_users, 0) AS revenue_per_user
-FROM g LEFT JOIN aud ON aud.grain = 'month' AND aud.period_start = g.month AND aud.model = g.model2
-"""
-
-KPI_DAILY_DASHBOARD_SQL = f"""
-WITH {TRAFFIC_MART_CTE}, {REVENUE_FORECAST_CTE},
-t AS (SELECT date1 AS date, format, CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests,
-             CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions, CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks
-      FROM tm GROUP BY 1, 2),
-m AS (SELECT date, format, sum(revenue_ff) AS revenue_ff, CAST(coalesce(sum(tru_imp), 0) AS BIGINT) AS tru_imp
-      FROM rf GROUP BY 1, 2)
-SELECT coalesce(t.date, m.date) AS date, coalesce(t.format, m.format) AS format, t.requests, t.impressions, t.clicks,
-       CAST(t.impressions AS DOUBLE) / nullif(t.requests, 0) AS fill_rate,
-       CAST(t.clicks AS DOUBLE) / nullif(t.impressions, 0) AS ctr,
-       m.revenue_ff, m.tru_imp, 1000.0 * m.revenue_ff / nullif(m.tru_imp, 0) AS cpm
-FROM t FULL JOIN m ON t.date = m.date AND t.format = m.format
-"""
-
-TOP_APPS_BY_REVENUE_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, app_name, sum(revenue_ff) AS revenue_ff
-      FROM rf GROUP BY 1, 2 HAVING sum(revenue_ff) IS NOT NULL),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue_ff DESC, app_name ASC) AS INTEGER) AS rank FROM g)
-SELECT month, rank, app_name, revenue_ff FROM r WHERE rank <= 10
-"""
-
-TOP_CAMPAIGNS_BY_GROSS_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, flight_id, sum(gross_ff) AS gross_ff
-      FROM rf GROUP BY 1, 2 HAVING sum(gross_ff) IS NOT NULL),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY gross_ff DESC, flight_id ASC) AS INTEGER) AS rank,
-             gross_ff / nullif(sum(gross_ff) OVER (PARTITION BY month), 0) AS share FROM g)
-SELECT month, rank, flight_id, gross_ff, share FROM r WHERE rank <= 10
-"""
-
-PLACEMENT_YIELD_MONTHLY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, pad_id, block_id,
-             CAST(coalesce(sum(tru_imp), 0) AS BIGINT) AS tru_imp, sum(revenue_ff) AS revenue_ff FROM rf GROUP BY 1, 2, 3)
-SELECT *, 1000.0 * revenue_ff / nullif(tru_imp, 0) AS ecpm FROM g
-"""
-
-APP_YIELD_MONTHLY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, app_name,
-             CAST(coalesce(sum(tru_imp), 0) AS BIGINT) AS tru_imp, sum(revenue_ff) AS revenue_ff,
-             sum(developers_ff) AS developers_ff FROM rf GROUP BY 1, 2)
-SELECT *, 1000.0 * (CASE WHEN revenue_ff IS NULL AND developers_ff IS NULL THEN NULL
-                         ELSE coalesce(revenue_ff, 0) + coalesce(developers_ff, 0) END) / nullif(tru_imp, 0) AS ecpm
-FROM g
-"""
-
-CHANNEL_REVENUE_MONTHLY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month,
-             CASE WHEN model2 = 'Model X02' THEN 'b2b2c' ELSE 'b2c' END AS channel,
-             sum(gross_ff) AS gross_ff, sum(revenue_ff) AS revenue_ff, sum(developers_ff) AS developers_ff,
-             sum(to_seller_ff) AS to_seller_ff FROM rf GROUP BY 1, 2)
-SELECT *, gross_ff / nullif(sum(gross_ff) OVER (PARTITION BY month), 0) AS gross_share FROM g
-"""
-
-SELF_PROMO_SHARE_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, format, CAST(coalesce(sum(u), 0) AS BIGINT) AS units,
-             CAST(coalesce(sum(u) FILTER (WHERE income_source IS NULL OR income_source NOT IN ('Com', 'Special projects')), 0)
-                  AS BIGINT) AS self_units
-      FROM rf GROUP BY 1, 2)
-SELECT *, CAST(self_units AS DOUBLE) / nullif(units, 0) AS self_share FROM g
-"""
-
-REVENUE_GROWTH_MONTHLY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-g AS (SELECT format, CAST(date_trunc('month', date) AS DATE) AS month, sum(gross_ff) AS gross_ff FROM rf GROUP BY 1, 2)
-SELECT g.format, g.month, g.gross_ff, p.gross_ff AS prev_gross_ff, g.gross_ff / nullif(p.gross_ff, 0) - 1 AS growth
-FROM g LEFT JOIN g p ON p.format = g.format AND p.month = CAST(g.month - INTERVAL 1 MONTH AS DATE)
-"""
-
-DEVELOPER_PAYOUTS_MONTHLY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT app_name, CAST(date_trunc('month', date) AS DATE) AS month, sum(developers) AS developers_actual,
-       sum(developers_f) AS developers_forecast, sum(developers_ff) AS developers_ff, count(*) AS rows
-FROM rf GROUP BY 1, 2
-"""
-
-AGENCY_PAYOUTS_MONTHLY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT flight_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(to_seller) AS to_seller_actual,
-       sum(to_seller_f) AS to_seller_forecast, sum(to_seller_ff) AS to_seller_ff
-FROM rf GROUP BY 1, 2
-"""
-
-CAMPAIGN_REVENUE_SUMMARY_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT flight_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(u) AS BIGINT) AS units,
-       sum(gross_ff) AS gross_ff, sum(revenue_ff) AS revenue_ff,
-       CASE WHEN bool_or(gross IS NOT NULL) THEN 'actual' WHEN bool_or(gross_f IS NOT NULL) THEN 'forecast'
-            ELSE 'none' END AS status
-FROM rf GROUP BY 1, 2
-"""

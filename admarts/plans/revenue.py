@@ -178,222 +178,8 @@ def revenue_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# --- SQL statements of the same results ------------------------------------
-
-# Delivery rows with billable units, labels, campaign totals and ledger
-# totals, as CTE ``ra``; ``ra2`` adds the allocated money.
-REVENUE_ACTUALS_CTE = """
-drd AS (
-  SELECT x.*, CAST(date_trunc('month', x.date) AS DATE) AS datem, y.measure, x.impressions AS tru_imp,
-         CASE WHEN y.measure = '100% досмотр' THEN x.complete_views ELSE x.impressions END AS u
-  FROM impressions_report x
-  LEFT JOIN complete_views y ON x.flight_id = y.flight_id AND CAST(date_trunc('month', x.date) AS DATE) = y.month_
-),
-fm AS (
-  SELECT drd.*, b.adv_format1, b.block_inventar, b.bp_format, b.adv_format_com
-  FROM drd LEFT JOIN adv_format_mapping b ON b.pad_id = drd.pad_id AND b.block_id = drd.block_id
-),
-p AS (
-  SELECT flight_id, adv_format_com, datem, CAST(sum(u) AS BIGINT) AS count_imp, count(*) AS n
-  FROM fm WHERE adv_format_com IS NOT NULL GROUP BY 1, 2, 3
-),
-lq AS (
-  SELECT id_im, number1, CAST(date_trunc('month', period1) AS DATE) AS month,
-         CAST(sum(gross_revenue) AS DECIMAL(28,2)) AS gross_revenue, CAST(sum(amount) AS DECIMAL(28,2)) AS gross_rk,
-         CAST(sum(amount - gross_revenue) AS DECIMAL(28,2)) AS selleru, count(*) AS lines
-  FROM payment GROUP BY 1, 2, 3
-),
-ra AS (
-  SELECT fm.*, p.count_imp,
-         CAST(lq.gross_revenue AS DOUBLE) AS gross_revenue, CAST(lq.gross_rk AS DOUBLE) AS gross_rk,
-         CAST(lq.selleru AS DOUBLE) AS selleru, lq.id_im IS NOT NULL AS ledger_matched,
-         CASE WHEN fm.adv_format1 IN ('Rewarded Video', 'Fullscreen(COM)') THEN 0.2 ELSE 1.0 END::DOUBLE AS comm
-  FROM fm
-  LEFT JOIN p ON p.flight_id = fm.flight_id AND p.adv_format_com = fm.adv_format_com AND p.datem = fm.datem
-  LEFT JOIN lq ON lq.id_im = CAST(fm.flight_id AS VARCHAR) AND lq.number1 = fm.adv_format_com AND lq.month = fm.datem
-),
-ra1 AS (
-  SELECT *,
-    gross_revenue * comm / nullif(count_imp, 0) * u AS revenue,
-    gross_revenue * (1 - comm) / nullif(count_imp, 0) * u AS developers,
-    (gross_rk / nullif(count_imp, 0)) * u AS gross,
-    (selleru / nullif(count_imp, 0)) * u AS to_seller
-  FROM ra
-),
-ra2 AS (
-  SELECT *,
-    CASE WHEN gross IS NOT NULL THEN u
-         WHEN date > (SELECT max(month_end) FROM payment) THEN u ELSE 0 END AS paying_impressions
-  FROM ra1
-)
-"""
-
-REVENUE_ACTUALS_SQL = f"""
-WITH {REVENUE_ACTUALS_CTE}
-SELECT id, date, flight_id, pad_id, block_id, measure, u AS units, count_imp, comm, gross_revenue, gross_rk,
-       selleru, revenue, developers, gross, to_seller, paying_impressions
-FROM ra2
-"""
-
-# Rows after the device lookup with the window-based rates, the last known
-# rates and the forecasts, as CTE ``rf``.
-REVENUE_FORECAST_CTE = f"""
-{REVENUE_ACTUALS_CTE},
-rr AS (
-  SELECT ra2.*, coalesce(m.model, 'no data') AS model2, m.surface_group AS surface_group1,
-         coalesce(ra2.app_id, 'no data') AS app_name, coalesce(ra2.adv_format1, 'no data') AS format,
-         coalesce(ra2.block_inventar, 'no data') AS block_inventar1, coalesce(ra2.bp_format, 'no data') AS bp_format1
-  FROM ra2 LEFT JOIN model_mapping m ON ra2.eid2 = m.eid2
-),
-w AS (
-  SELECT *,
-    sum(to_seller) OVER (PARTITION BY adv_format_com, datem) AS sel,
-    CAST(sum(u) OVER (PARTITION BY adv_format_com, datem, measure) AS BIGINT) AS impressions_by_format,
-    sum(gross) OVER (PARTITION BY adv_format_com, datem, measure) AS s,
-    CAST(sum(paying_impressions) OVER (PARTITION BY adv_format_com, datem, measure) AS BIGINT) AS q
-  FROM rr
-),
-wr AS (
-  SELECT *, s / nullif(q, 0) AS av, sel / nullif(s, 0) AS pct_seller,
-         CASE WHEN impressions_by_format > 0 THEN CAST(q AS DOUBLE) / impressions_by_format END AS coef_paying_impressions
-  FROM w
-),
-lk AS (
-  SELECT *,
-    last_value(av) OVER (PARTITION BY format
-      ORDER BY CASE WHEN av IS NULL THEN 0 ELSE 1 END, date, adv_format_com NULLS FIRST, coalesce(measure, '')
-      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_av,
-    last_value(pct_seller) OVER (PARTITION BY format
-      ORDER BY CASE WHEN pct_seller IS NULL THEN 0 ELSE 1 END, date, adv_format_com NULLS FIRST, coalesce(measure, '')
-      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_pct_seller
-  FROM wr
-),
-cut AS (
-  SELECT month_end AS forecast_cutoff FROM payment ORDER BY end_date DESC NULLS LAST, month_end DESC LIMIT 1
-),
-fr AS (
-  SELECT lk.*,
-    CASE WHEN date > (SELECT forecast_cutoff FROM cut) THEN last_av END AS cpm,
-    CASE WHEN date > (SELECT forecast_cutoff FROM cut) THEN last_pct_seller END AS pct_seller_last,
-    CAST(CASE WHEN income_source IN ('Com', 'Special projects') THEN 1 ELSE 0 END AS INTEGER)
-      AS coef_paying_impressions_last
-  FROM lk
-),
-rf0 AS (
-  SELECT *,
-    (coef_paying_impressions_last * cpm * u * (1 - pct_seller_last)) * comm AS revenue_f,
-    (coef_paying_impressions_last * cpm * u * (1 - pct_seller_last)) * (1 - comm) AS developers_f,
-    coef_paying_impressions_last * cpm * u AS gross_f,
-    cpm * u * pct_seller_last AS to_seller_f
-  FROM fr
-),
-rf AS (
-  SELECT *, coalesce(revenue, revenue_f) AS revenue_ff, coalesce(developers, developers_f) AS developers_ff,
-         coalesce(to_seller, to_seller_f) AS to_seller_ff, coalesce(gross, gross_f) AS gross_ff
-  FROM rf0
-)
-"""
-
-REVENUE_FORECAST_ROWS_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT id, date, flight_id, format, model2, app_name, income_source, u AS units, cpm, pct_seller_last,
-       coef_paying_impressions_last, gross_f, to_seller_f, revenue_f, developers_f, gross_ff, to_seller_ff,
-       revenue_ff, developers_ff
-FROM rf
-"""
-
-REVENUE_MART_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT id, date, pad_id, block_id, adv_format, eid2, app_id, space_id, CAST(flight_id AS VARCHAR) AS flight_id,
-       income_source, campaign, loads, tru_imp, viewable_impressions, complete_views, clicks, datem, measure,
-       u AS impressions, comm, app_name, count_imp, gross_revenue, revenue, format, block_inventar1, model2,
-       surface_group1, bp_format1, developers, gross_rk, selleru, gross, to_seller, paying_impressions, sel,
-       impressions_by_format, s, q, av, pct_seller, coef_paying_impressions, cpm, pct_seller_last,
-       coef_paying_impressions_last, revenue_f, developers_f, gross_f, to_seller_f, revenue_ff, developers_ff,
-       to_seller_ff, gross_ff, CAST(NULL AS DOUBLE) AS sum_app, CAST(NULL AS VARCHAR) AS client,
-       CASE WHEN model2 = 'Model X02' THEN 'b2b2c' ELSE 'b2c' END AS b2c_type
-FROM rf
-"""
-
+# The cutoffs as a SQL statement.
 LEDGER_CUTOFFS_SQL = """
 SELECT (SELECT max(month_end) FROM payment) AS paid_cutoff,
        (SELECT month_end FROM payment ORDER BY end_date DESC NULLS LAST, month_end DESC LIMIT 1) AS forecast_cutoff
 """
-
-PAYMENT_ROLLUP_SQL = f"""
-WITH {REVENUE_ACTUALS_CTE}
-SELECT id_im, number1, month, gross_revenue, gross_rk, selleru, lines FROM lq
-"""
-
-CAMPAIGN_MONTH_UNITS_SQL = f"""
-WITH {REVENUE_ACTUALS_CTE}
-SELECT flight_id, adv_format_com, datem AS month, count_imp AS units, n AS rows FROM p
-"""
-
-MONTHLY_UNIT_RATES_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT DISTINCT adv_format_com, datem AS month, measure, impressions_by_format, s, q, sel, av, pct_seller,
-       coef_paying_impressions
-FROM wr
-"""
-
-LAST_KNOWN_RATES_SQL = f"""
-WITH {REVENUE_FORECAST_CTE}
-SELECT format,
-  max(last_av) AS last_av,
-  max(date) FILTER (WHERE av IS NOT NULL) AS last_av_date,
-  max(last_pct_seller) AS last_pct_seller,
-  max(date) FILTER (WHERE pct_seller IS NOT NULL) AS last_pct_seller_date
-FROM lk GROUP BY format
-"""
-
-ALLOCATION_BALANCE_CHECK_SQL = f"""
-WITH {REVENUE_ACTUALS_CTE},
-g AS (
-  SELECT flight_id, adv_format_com, datem AS month, max(gross_rk) AS gross_rk, sum(gross) AS allocated
-  FROM ra2 WHERE ledger_matched GROUP BY 1, 2, 3
-)
-SELECT *, allocated - gross_rk AS diff,
-       coalesce(abs(allocated - gross_rk) <= 1e-6 * greatest(1.0, abs(gross_rk)), false) AS balanced
-FROM g
-"""
-
-ORPHAN_PAYMENTS_SQL = f"""
-WITH {REVENUE_ACTUALS_CTE}
-SELECT lq.id_im, lq.number1, lq.month, lq.gross_revenue, lq.gross_rk,
-  CASE WHEN EXISTS (SELECT 1 FROM impressions_report i WHERE CAST(i.flight_id AS VARCHAR) = lq.id_im)
-       THEN 'no_delivery_for_key' ELSE 'unknown_campaign' END AS reason
-FROM lq
-WHERE NOT EXISTS (
-  SELECT 1 FROM ra2 WHERE CAST(ra2.flight_id AS VARCHAR) = lq.id_im AND ra2.adv_format_com = lq.number1
-    AND ra2.datem = lq.month)
-"""
-
-UNPAID_CLOSED_DELIVERY_SQL = f"""
-WITH {REVENUE_ACTUALS_CTE}
-SELECT flight_id, adv_format_com, datem AS month, CAST(sum(u) AS BIGINT) AS units, count(*) AS rows,
-       bool_or(coalesce(income_source IN ('Com', 'Special projects'), false)) AS paid_source
-FROM ra2
-WHERE date <= (SELECT max(month_end) FROM payment) AND gross IS NULL
-GROUP BY 1, 2, 3
-"""
-
-MEASURE_MIX_MONTHLY_SQL = f"""
-WITH {REVENUE_ACTUALS_CTE},
-g AS (
-  SELECT adv_format_com, datem AS month,
-    CAST(coalesce(sum(u) FILTER (WHERE measure = '100% досмотр'), 0) AS BIGINT) AS view_units,
-    CAST(coalesce(sum(u) FILTER (WHERE measure IS NULL OR measure <> '100% досмотр'), 0) AS BIGINT) AS impression_units
-  FROM ra2 WHERE adv_format_com IS NOT NULL GROUP BY 1, 2
-)
-SELECT *, view_units > 0 AND impression_units > 0 AS mixed FROM g
-"""
-
-REVENUE_FANOUT_CHECK_SQL = f"""
-WITH {REVENUE_FORECAST_CTE},
-i AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS input_rows FROM impressions_report GROUP BY 1),
-a AS (SELECT datem AS month, count(*) AS actual_rows FROM ra2 GROUP BY 1),
-m AS (SELECT datem AS month, count(*) AS mart_rows FROM rr GROUP BY 1)
-SELECT i.month, i.input_rows, coalesce(a.actual_rows, 0) AS actual_rows, coalesce(m.mart_rows, 0) AS mart_rows
-FROM i LEFT JOIN a USING (month) LEFT JOIN m USING (month)
-"""

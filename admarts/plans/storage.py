@@ -7,8 +7,9 @@
   second run with the same ``since`` rewrites identical rows, so it is
   harmless. The month list is small (bounded by the calendar), so it is turned
   into date-range predicates that reach the Parquet scans.
-* :func:`restate_revenue_mart` rewrites revenue mart months from a given month
-  onward after new payments arrive, computing from the full history.
+* :func:`restate_revenue_mart` rewrites the revenue mart from the first month
+  whose ledger totals differ from those the table was last built with. The
+  totals are kept beside the table, one snapshot for each build.
 
 The ``(spark, source_dir)`` jobs write into a new location below the shared
 folder (``spark.checkpoint.dir``) and return what the table then holds.
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from admarts.functions import month_of
 from admarts.operators import forecast as fc
+from admarts.operators import revenue as rv
 from admarts.operators import traffic as tr
-from admarts.plans import traffic as traffic_jobs
 from admarts.session import fresh_location
 from admarts.sources import Sources, load_sources
 from admarts.sources import marts
@@ -71,14 +72,10 @@ def _in_months(date_col: str, months: list[dt.date]) -> Column:
 def traffic_mart_for_months(src: Sources, months: list[dt.date]) -> DataFrame:
     """Traffic mart rows of ``months`` only. Mart rows of a day depend only on
     that day's source rows and audience, so the sources are restricted first."""
-    restricted = Sources(
+    restricted = src.replaced(
         requests=src.requests.where(_in_months("date", months)),
         impressions=src.impressions.where(_in_months("date", months)),
-        devices=src.devices,
-        formats=src.formats,
         audience=src.audience.where(_in_months("server_received_date", months)),
-        measures=src.measures,
-        payments=src.payments,
     )
     return traffic_mart_of(restricted)
 
@@ -116,53 +113,53 @@ def revenue_mart_of(src: Sources) -> DataFrame:
     )
 
 
+def ledger_path(path: str) -> str:
+    return f"{path.rstrip('/')}_ledger"
+
+
+def store_ledger_totals(totals: DataFrame, path: str, build: int) -> None:
+    """Keep the totals that build number ``build`` of the table at ``path`` uses."""
+    totals.withColumn("build", F.lit(build)).write.mode("append").partitionBy("build").parquet(ledger_path(path))
+
+
 def build_revenue_mart(spark: SparkSession, source_dir: str, path: str) -> None:
-    marts.append_revenue_mart(revenue_mart_of(load_sources(spark, source_dir)), path)
+    src = load_sources(spark, source_dir)
+    marts.append_revenue_mart(revenue_mart_of(src), path)
+    store_ledger_totals(rv.payment_rollup(src.payments), path, 0)
 
 
-def latest_service_month(src: Sources) -> dt.date | None:
-    return src.payments.select(F.max(month_of("period1"))).first()[0]
+def first_changed_month(totals: DataFrame, before: DataFrame) -> dt.date | None:
+    """The earliest service month with a campaign and format whose totals were
+    added, changed or withdrawn since ``before``."""
+    rows = totals.select(*before.columns)
+    changed = rows.exceptAll(before).unionByName(before.exceptAll(rows))
+    return changed.agg(F.min("month")).first()[0]
 
 
 def restate_revenue_mart(spark: SparkSession, source_dir: str, path: str,
                          from_month: str | dt.date | None = None) -> str | None:
-    """Rewrite the revenue mart partitions from ``from_month`` (default: the
-    latest service month in the ledger) onward. The cutoff and last rates
-    move when payments arrive, so every later month is rewritten too."""
+    """Rewrite the revenue mart partitions from ``from_month`` onward; by
+    default from the first month that new ledger lines touch. The cutoff and
+    last rates move when payments arrive, so every later month is rewritten
+    too. Returns the first month rewritten, or None if nothing changed."""
     src = load_sources(spark, source_dir)
+    totals = rv.payment_rollup(src.payments)
+    kept = spark.read.parquet(ledger_path(path))
+    build = kept.agg(F.max("build")).first()[0]
     if from_month is None:
-        latest = latest_service_month(src)
-        if latest is None:
+        from_month = first_changed_month(totals, kept.where(F.col("build") == build).drop("build"))
+        if from_month is None:
             return None
-        from_month = latest
     start = str(from_month)
     marts.replace_revenue_months(revenue_mart_of(src), path, start)
+    store_ledger_totals(totals, path, build + 1)
     return start
 
 
 def revenue_mart_restate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the revenue mart, restate it from the latest service month and
-    return the whole table."""
+    """Build the revenue mart, restate what has changed since and return the
+    whole table."""
     path = fresh_location(spark, "com")
     build_revenue_mart(spark, source_dir, path)
     restate_revenue_mart(spark, source_dir, path)
     return marts.read_revenue_mart(spark, path)
-
-
-# What the read-back holds: the traffic mart itself, repeats included.
-TRAFFIC_MART_SCAN_SQL = traffic_jobs.TRAFFIC_MART_SQL
-
-# The traffic mart rows of every month that holds a request or delivery row
-# loaded at or after the default refresh start.
-TRAFFIC_MART_REFRESH_SQL = f"""
-WITH {traffic_jobs.TRAFFIC_MART_CTE},
-touched AS (
-  SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS m FROM requests_report
-   WHERE loaded_at >= TIMESTAMP '{REFRESH_SINCE}'
-  UNION
-  SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS m FROM impressions_report
-   WHERE loaded_at >= TIMESTAMP '{REFRESH_SINCE}'
-)
-SELECT {traffic_jobs.TRAFFIC_MART_COLUMNS_SQL} FROM tm
-WHERE CAST(date_trunc('month', date1) AS DATE) IN (SELECT m FROM touched)
-"""

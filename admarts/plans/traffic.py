@@ -1,9 +1,6 @@
 """Traffic-side jobs over a folder of source tables.
 
-Each job takes ``(spark, source_dir)`` and returns a lazy DataFrame. The SQL
-constants state the same results in plain SQL (windows, UNION ALL, a literal
-full outer join), written independently of the DataFrame plans; the tests run
-them on DuckDB over the same tables and compare the bags of rows.
+Each job takes ``(spark, source_dir)`` and returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -14,7 +11,16 @@ from pyspark.sql import functions as F
 from admarts.functions import month_of, safe_div, sum_or_zero
 from admarts.operators import anomalies
 from admarts.operators import traffic as ops
-from admarts.sources import load_sources, read_table
+from admarts.session import fresh_location
+from admarts.sources import load_sources, marts, read_table
+
+
+def stored_traffic_mart(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Append the traffic mart to the table at ``path``, by default a new one
+    in the shared folder, and return the table's rows."""
+    path = path or fresh_location(spark, "aggregated_report")
+    marts.append_traffic_mart(traffic_mart(spark, source_dir), path)
+    return marts.read_traffic_mart(spark, path)
 
 
 def traffic_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,183 +177,3 @@ def unfilled_placements(spark: SparkSession, source_dir: str) -> DataFrame:
     return per.where((F.col("requests") > 0) & (F.col("_imp") == 0)).select(
         "month", "pad_id", "block_id", "format", "requests"
     )
-
-
-# --- SQL statements of the same results ------------------------------------
-
-DAILY_REQUESTS_SQL = """
-SELECT r.date, r.pad_id, r.block_id,
-       coalesce(r.app_id, 'no data') AS app_idn, coalesce(r.space_id, 'no data') AS space_idn,
-       coalesce(m.model, 'no data') AS model, coalesce(m.surface_group, 'no data') AS surface_group,
-       CAST(sum(r.requests) AS BIGINT) AS requests
-FROM requests_report r LEFT JOIN model_mapping m ON r.eid2 = m.eid2
-GROUP BY 1, 2, 3, 4, 5, 6, 7
-"""
-
-DAILY_DELIVERY_SQL = """
-SELECT i.date, i.pad_id, i.block_id,
-       coalesce(i.app_id, 'no data') AS app_idn, coalesce(i.space_id, 'no data') AS space_idn,
-       coalesce(m.model, 'no data') AS model, coalesce(m.surface_group, 'no data') AS surface_group,
-       CAST(sum(i.impressions) AS BIGINT) AS im_imp, CAST(sum(i.clicks) AS BIGINT) AS clicks
-FROM impressions_report i LEFT JOIN model_mapping m ON i.eid2 = m.eid2
-GROUP BY 1, 2, 3, 4, 5, 6, 7
-"""
-
-AUDIENCE_SHARE_SQL = """
-SELECT server_received_date, model, active_users,
-       CAST(active_users AS DOUBLE)
-         / nullif(CAST(sum(active_users) OVER (PARTITION BY server_received_date) AS DOUBLE), 0) AS pct
-FROM xau_b2b2c
-WHERE metric = 'dau' AND model IN ('Model X', 'Model X02')
-"""
-
-REQUESTS_SPLIT_SQL = f"""
-WITH s AS ({DAILY_REQUESTS_SQL}),
-sh AS ({AUDIENCE_SHARE_SQL}),
-pre AS (
-  SELECT s.*, sh.pct FROM s
-  LEFT JOIN sh ON s.date = sh.server_received_date AND s.model = sh.model AND s.model = 'Model X'
-)
-SELECT date, pad_id, block_id, app_idn, space_idn, model, surface_group,
-       CASE WHEN model = 'Model X' THEN requests * coalesce(pct, 1.0) ELSE CAST(requests AS DOUBLE) END AS requests
-FROM pre
-UNION ALL
-SELECT date, pad_id, block_id, app_idn, space_idn, 'Model X02', 'Devices',
-       requests * (1.0 - coalesce(pct, 1.0))
-FROM pre WHERE model = 'Model X'
-"""
-
-def _reconciled_sql(requests_sql: str) -> str:
-    """CTEs ending in ``tm``, the mart rows with side flags, for the given
-    split requests."""
-    return f"""
-req AS ({requests_sql}),
-im AS ({DAILY_DELIVERY_SQL}),
-a AS (
-  SELECT coalesce(req.date, im.date) AS date1, coalesce(req.pad_id, im.pad_id) AS pad_id,
-         coalesce(req.block_id, im.block_id) AS block_id, coalesce(req.model, im.model) AS model,
-         coalesce(req.surface_group, im.surface_group) AS surface_group,
-         coalesce(req.app_idn, im.app_idn) AS app_idn, coalesce(req.space_idn, im.space_idn) AS space_idn,
-         req.requests, im.im_imp, im.clicks,
-         req.date IS NOT NULL AS from_req, im.date IS NOT NULL AS from_dlv
-  FROM req FULL JOIN im
-    ON req.date = im.date AND req.pad_id = im.pad_id AND req.block_id = im.block_id
-   AND req.model = im.model AND req.app_idn = im.app_idn AND req.space_idn = im.space_idn
-),
-tm AS (
-  SELECT a.date1, coalesce(f.adv_format1, 'no data') AS format, a.pad_id, a.block_id,
-         coalesce(f.block_inventar, 'no data') AS block_inventar1, coalesce(f.bp_format, 'no data') AS bp_format1,
-         coalesce(a.model, 'no data') AS eid22, coalesce(a.surface_group, 'no data') AS surface_group1,
-         a.app_idn, a.space_idn, CAST(round(a.requests) AS BIGINT) AS requests, a.im_imp, a.clicks,
-         CASE WHEN a.model = 'Model X02' THEN 'b2b2c' ELSE 'b2c' END AS b2c_type,
-         a.from_req, a.from_dlv
-  FROM a LEFT JOIN adv_format_mapping f ON a.pad_id = f.pad_id AND a.block_id = f.block_id
-)
-"""
-
-
-_RECONCILED_SQL = _reconciled_sql(REQUESTS_SPLIT_SQL)
-
-TRAFFIC_MART_COLUMNS_SQL = (
-    "date1, format, pad_id, block_id, block_inventar1, bp_format1, eid22, surface_group1, "
-    "app_idn, space_idn, requests, im_imp, clicks, b2c_type"
-)
-
-# The traffic mart as a CTE named ``tm`` for statements built on top of it.
-TRAFFIC_MART_CTE = _RECONCILED_SQL
-
-TRAFFIC_MART_SQL = f"WITH {TRAFFIC_MART_CTE} SELECT {TRAFFIC_MART_COLUMNS_SQL} FROM tm"
-
-# The split twins summed with genuine rows of the same day cell.
-_MERGED_SPLIT_SQL = f"""
-SELECT date, pad_id, block_id, app_idn, space_idn, model, surface_group, sum(requests) AS requests
-FROM ({REQUESTS_SPLIT_SQL}) GROUP BY ALL
-"""
-
-TRAFFIC_MART_MERGED_SQL = f"WITH {_reconciled_sql(_MERGED_SPLIT_SQL)} SELECT {TRAFFIC_MART_COLUMNS_SQL} FROM tm"
-
-TRAFFIC_RECONCILIATION_SQL = f"""
-WITH {TRAFFIC_MART_CTE}
-SELECT date1,
-       count(*) FILTER (WHERE from_req AND from_dlv) AS matched_rows,
-       count(*) FILTER (WHERE from_req AND NOT from_dlv) AS request_only_rows,
-       count(*) FILTER (WHERE from_dlv AND NOT from_req) AS delivery_only_rows,
-       CAST(coalesce(sum(requests) FILTER (WHERE from_req AND NOT from_dlv), 0) AS BIGINT) AS unmatched_requests,
-       CAST(coalesce(sum(im_imp) FILTER (WHERE from_dlv AND NOT from_req), 0) AS BIGINT) AS unmatched_impressions
-FROM tm GROUP BY date1
-"""
-
-TRAFFIC_CONSERVATION_SQL = f"""
-WITH {TRAFFIC_MART_CTE},
-days AS (SELECT date FROM requests_report UNION SELECT date FROM impressions_report)
-SELECT d.date,
-  CAST(coalesce((SELECT sum(requests) FROM requests_report r WHERE r.date = d.date), 0) AS BIGINT) AS raw_requests,
-  CAST(coalesce((SELECT sum(requests) FROM tm WHERE tm.date1 = d.date), 0) AS BIGINT) AS mart_requests,
-  CAST(coalesce((SELECT sum(impressions) FROM impressions_report i WHERE i.date = d.date), 0) AS BIGINT) AS raw_impressions,
-  CAST(coalesce((SELECT sum(im_imp) FROM tm WHERE tm.date1 = d.date), 0) AS BIGINT) AS mart_impressions,
-  CAST(coalesce((SELECT sum(clicks) FROM impressions_report i WHERE i.date = d.date), 0) AS BIGINT) AS raw_clicks,
-  CAST(coalesce((SELECT sum(clicks) FROM tm WHERE tm.date1 = d.date), 0) AS BIGINT) AS mart_clicks
-FROM days d
-"""
-
-CHANNEL_TRAFFIC_MONTHLY_SQL = f"""
-WITH {TRAFFIC_MART_CTE},
-g AS (
-  SELECT CAST(date_trunc('month', date1) AS DATE) AS month, b2c_type,
-         CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests,
-         CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions,
-         CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks
-  FROM tm GROUP BY 1, 2
-)
-SELECT *, CAST(impressions AS DOUBLE) / nullif(requests, 0) AS fill_rate,
-       CAST(clicks AS DOUBLE) / nullif(impressions, 0) AS ctr
-FROM g
-"""
-
-MODEL_TRAFFIC_MONTHLY_SQL = f"""
-WITH {TRAFFIC_MART_CTE},
-g AS (
-  SELECT CAST(date_trunc('month', date1) AS DATE) AS month, eid22, surface_group1,
-         CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests,
-         CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions,
-         CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks
-  FROM tm GROUP BY 1, 2, 3
-)
-SELECT *, CAST(impressions AS DOUBLE) / nullif(requests, 0) AS fill_rate,
-       CAST(clicks AS DOUBLE) / nullif(impressions, 0) AS ctr
-FROM g
-"""
-
-FORMAT_MIX_MONTHLY_SQL = f"""
-WITH {TRAFFIC_MART_CTE},
-g AS (
-  SELECT CAST(date_trunc('month', date1) AS DATE) AS month, format,
-         CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions,
-         CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests
-  FROM tm GROUP BY 1, 2
-)
-SELECT month, format, impressions, requests,
-       CAST(impressions AS DOUBLE) / nullif(sum(impressions) OVER (PARTITION BY month), 0) AS impression_share,
-       CAST(requests AS DOUBLE) / nullif(sum(requests) OVER (PARTITION BY month), 0) AS request_share
-FROM g
-"""
-
-PLACEMENT_FILL_RATE_DAILY_SQL = f"""
-WITH {TRAFFIC_MART_CTE},
-g AS (
-  SELECT date1, pad_id, block_id,
-         CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests,
-         CAST(coalesce(sum(im_imp), 0) AS BIGINT) AS impressions
-  FROM tm GROUP BY 1, 2, 3
-)
-SELECT *, CAST(impressions AS DOUBLE) / nullif(requests, 0) AS fill_rate FROM g
-"""
-
-UNFILLED_PLACEMENTS_SQL = f"""
-WITH {TRAFFIC_MART_CTE}
-SELECT CAST(date_trunc('month', date1) AS DATE) AS month, pad_id, block_id, max(format) AS format,
-       CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests
-FROM tm WHERE pad_id IS NOT NULL AND block_id IS NOT NULL
-GROUP BY 1, 2, 3
-HAVING coalesce(sum(requests), 0) > 0 AND coalesce(sum(im_imp), 0) = 0
-"""

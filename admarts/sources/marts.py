@@ -9,8 +9,6 @@ untouched, so a rerun of the same refresh gives the same table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,11 +97,3 @@ def read_revenue_mart(spark: SparkSession, path: str, date_from: str | None = No
     stored = T.StructType(fields + [T.StructField(REVENUE_PARTITION, T.DateType())])
     rows = _date_range(spark.read.schema(stored).parquet(path), "date", REVENUE_PARTITION, date_from, date_to)
     return rows.select(*schemas.REVENUE_MART.fieldNames())
-
-
-def months_present(df: DataFrame, date_col: str) -> DataFrame:
-    return df.select(month_of(date_col).alias("month")).distinct()
-
-
-def partition_months(values: Iterable[str]) -> list[str]:
-    return sorted(set(values))

@@ -9,8 +9,6 @@ Extra stored columns are allowed and pruned away by the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,27 +72,39 @@ def _version(spark: SparkSession, path: str) -> tuple | None:
         return None
 
 
-@dataclass(frozen=True)
+SOURCE_TABLES = {
+    "requests": "requests_report",
+    "impressions": "impressions_report",
+    "devices": "model_mapping",
+    "formats": "adv_format_mapping",
+    "audience": "xau_b2b2c",
+    "measures": "complete_views",
+    "payments": "payment",
+}
+
+
 class Sources:
-    """The seven inputs of the marts as lazy DataFrames."""
+    """The inputs of the marts as lazy DataFrames: ``requests``,
+    ``impressions``, ``devices``, ``formats``, ``audience``, ``measures`` and
+    ``payments``. A table is opened and checked when it is first asked for, so
+    a job needs only the tables it uses."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, **given: DataFrame):
+        self._spark, self._source_dir = spark, source_dir
+        self.__dict__.update(given)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_TABLES:
+            raise AttributeError(name)
+        table = read_table(self._spark, self._source_dir, SOURCE_TABLES[name])
+        setattr(self, name, table)
+        return table
 
-    requests: DataFrame
-    impressions: DataFrame
-    devices: DataFrame
-    formats: DataFrame
-    audience: DataFrame
-    measures: DataFrame
-    payments: DataFrame
+    def replaced(self, **given: DataFrame) -> Sources:
+        """The same tables with some exchanged for ``given`` ones."""
+        opened = {k: v for k, v in self.__dict__.items() if k in SOURCE_TABLES}
+        return Sources(self._spark, self._source_dir, **(opened | given))
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """Read all seven source tables of ``source_dir``."""
-    return Sources(
-        requests=read_table(spark, source_dir, "requests_report"),
-        impressions=read_table(spark, source_dir, "impressions_report"),
-        devices=read_table(spark, source_dir, "model_mapping"),
-        formats=read_table(spark, source_dir, "adv_format_mapping"),
-        audience=read_table(spark, source_dir, "xau_b2b2c"),
-        measures=read_table(spark, source_dir, "complete_views"),
-        payments=read_table(spark, source_dir, "payment"),
-    )
+    return Sources(spark, source_dir)

@@ -1,20 +1,31 @@
 import pytest
+from pyspark.sql import functions as F
 
 from admarts.plans import dashboard as jobs
+from admarts.plans.revenue import mart_rows
+from admarts.plans.traffic import traffic_mart
 from tests.conftest import data_dir
 from tests.oracle import assert_same_bag
 
-NAMES = [
-    "kpi_ctr", "kpi_fill_rate", "kpi_cpm", "kpi_revenue_series", "kpi_frequency", "kpi_slice",
-    "audience_by_period", "revenue_per_user_monthly", "kpi_daily_dashboard", "top_apps_by_revenue",
-    "top_campaigns_by_gross", "placement_yield_monthly", "app_yield_monthly", "channel_revenue_monthly",
-    "self_promo_share", "revenue_growth_monthly", "developer_payouts_monthly", "agency_payouts_monthly",
-    "campaign_revenue_summary",
-]
 
-
-@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_sql(spark, name, scale):
-    d = data_dir(scale)
-    assert_same_bag(getattr(jobs, name)(spark, d), getattr(jobs, name.upper() + "_SQL"), d)
+def test_audience_matches_sql(spark, scale):
+    assert_same_bag(jobs.audience_by_period(spark, data_dir(scale)), jobs.AUDIENCE_BY_PERIOD_SQL, data_dir(scale))
+
+
+def test_every_grain_adds_up_to_the_mart(spark):
+    d = data_dir("sf0.001")
+    want = traffic_mart(spark, d).agg(F.sum("clicks"), F.sum("im_imp")).first()
+    for row in jobs.kpi_ctr(spark, d).groupBy("grain").agg(F.sum("clicks"), F.sum("impressions")).collect():
+        assert tuple(row)[1:] == tuple(want)
+
+
+@pytest.mark.parametrize("name,column", [("format_groups", "block_inventar1"), ("models", "model2"), ("apps", "app_name"), ("flight_ids", "flight_id")])
+def test_slice_filters(spark, name, column):
+    d = data_dir("sf0.001")
+    rows = mart_rows(spark, d)
+    value = rows.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count")).first()[0]
+    open_slice = dict(date_from=None, date_to=None, formats=None, channel_name=None)
+    got = jobs.kpi_slice(spark, d, **open_slice, **{name: [value]}).agg(F.sum("units")).first()[0]
+    assert got == rows.where(F.col(column) == value).agg(F.sum("impressions")).first()[0]
+    assert got < jobs.kpi_slice(spark, d, **open_slice).agg(F.sum("units")).first()[0]

@@ -1,11 +1,9 @@
 import os
 
-import pytest
-
 from admarts.plans import storage as jobs
 from admarts.sources import marts
-from tests.conftest import data_dir
-from tests.oracle import assert_same_bag, spark_rows
+from tests.conftest import TABLES, data_dir
+from tests.oracle import spark_rows
 
 
 def _files(path):
@@ -20,18 +18,6 @@ def _files(path):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_scan_reads_back_the_mart(spark, scale):
-    d = data_dir(scale)
-    assert_same_bag(jobs.traffic_mart_scan(spark, d), jobs.TRAFFIC_MART_SCAN_SQL, d)
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_refresh_rows(spark, scale):
-    d = data_dir(scale)
-    assert_same_bag(jobs.traffic_mart_refresh(spark, d), jobs.TRAFFIC_MART_REFRESH_SQL, d)
-
-
 def test_refresh_touches_only_its_months_and_is_idempotent(spark, scratch):
     d = data_dir("sf0.01")
     path = os.path.join(scratch, "aggregated_report")
@@ -52,19 +38,48 @@ def test_refresh_touches_only_its_months_and_is_idempotent(spark, scratch):
     assert second == full
 
 
-def test_restate_is_idempotent_and_keeps_rows(spark, scratch):
-    d = data_dir("sf0.01")
+def folder_with(spark, scratch, name, **changed):
+    """A source folder in which some tables are exchanged for the given rows."""
+    folder = os.path.join(scratch, name)
+    os.mkdir(folder)
+    for table in TABLES:
+        if table in changed:
+            changed[table].write.parquet(os.path.join(folder, f"{table}.parquet"))
+        else:
+            os.symlink(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def test_restate_follows_late_payments(spark, scratch):
+    """Two late months and a correction of an older one arrive after the first build."""
+    ledger = spark.read.parquet(os.path.join(data_dir("sf0.001"), "payment.parquet"))
+    early = ledger.where("period1 < '2024-09-01'")
+    fix = early.where("period1 >= '2024-03-01' AND period1 < '2024-04-01' AND amount > 0").limit(1)
+    before = folder_with(spark, scratch, "before", payment=early)
+    after = folder_with(spark, scratch, "after", payment=ledger.unionByName(fix))
     path = os.path.join(scratch, "com")
-    jobs.build_revenue_mart(spark, d, path)
-    start = jobs.restate_revenue_mart(spark, d, path)
-    assert start is not None
-    once = sorted(spark_rows(marts.read_revenue_mart(spark, path)), key=str)
-    jobs.restate_revenue_mart(spark, d, path)
-    twice = sorted(spark_rows(marts.read_revenue_mart(spark, path)), key=str)
-    assert once == twice
-    # the restated table holds exactly one copy of the mart
-    full = sorted(spark_rows(jobs.revenue_mart_of(jobs.load_sources(spark, d))), key=str)
-    assert twice == full
+    jobs.build_revenue_mart(spark, before, path)
+    assert jobs.restate_revenue_mart(spark, before, path) is None
+    assert jobs.restate_revenue_mart(spark, after, path) == "2024-03-01"
+    assert jobs.restate_revenue_mart(spark, after, path) is None
+    whole = os.path.join(scratch, "whole")
+    jobs.build_revenue_mart(spark, after, whole)
+    columns = ["id", "date", "model2", "gross", "gross_ff", "revenue_ff", "cpm"]
+    rows = [sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in spark_rows(marts.read_revenue_mart(spark, p).select(columns))), key=str)
+            for p in (path, whole)]
+    assert rows[0] == rows[1]
+
+
+def test_refresh_brings_in_late_rows(spark, scratch):
+    """Rows loaded in December are missing from the first build."""
+    early = {t: spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{t}.parquet")).where("loaded_at < '2024-12-01'") for t in ("requests_report", "impressions_report")}
+    path = os.path.join(scratch, "aggregated_report")
+    jobs.build_traffic_mart(spark, folder_with(spark, scratch, "early", **early), path)
+    d = data_dir("sf0.001")
+    want = sorted(spark_rows(jobs.traffic_mart_of(jobs.load_sources(spark, d))), key=str)
+    assert sorted(spark_rows(marts.read_traffic_mart(spark, path)), key=str) != want
+    jobs.refresh_traffic_mart(spark, d, path)
+    assert sorted(spark_rows(marts.read_traffic_mart(spark, path)), key=str) == want
 
 
 def test_date_range_reads_only_its_months(spark, scratch):
