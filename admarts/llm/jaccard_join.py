@@ -34,7 +34,7 @@ from admarts.llm.components import components, stored
 
 WORDS = 4
 MIN_PERCENT = 85
-RANKED_WORDS = 1 << 20  # most frequent words; all others rank as rarest in the order
+RANKED_WORDS = 1 << 19  # most frequent words; all others rank as rarest in the order
 BLOCK_NGRAMS = 2_000_000  # n-grams in a part of a large block
 
 
@@ -80,7 +80,7 @@ def ranked_words(docs: DataFrame, limit: int = RANKED_WORDS) -> tuple[np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(keys[0].astype(np.int64)), pa.array(counts[0])], ["word", "n"])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(limit).toPandas()
+    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(limit).toArrow().to_pandas()
     known = top["word"].to_numpy(np.int64).astype(np.uint64)
     order = np.argsort(known)
     return known[order], np.clip(np.log2(np.maximum(2, top["n"].to_numpy(np.float64)[order])), 1, 31).astype(np.uint8)

@@ -104,7 +104,7 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, known_words:
             yield pa.RecordBatch.from_arrays([plain.take(pa.array(keys // kinds)), langs.dictionary.take(pa.array(keys % kinds)), pa.array(n)], ["word", "lang", "n"])
 
     counts = chosen.select("text", "lang").mapInArrow(count, "word string, lang string, n long").where("word != ''")
-    top = counts.groupBy("word", "lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word", "lang").limit(known_words).toPandas()
+    top = counts.groupBy("word", "lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word", "lang").limit(known_words).toArrow().to_pandas()
     prior = {row["lang"]: row["n"] for row in chosen.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(prior)
     table = top.pivot(index="word", columns="lang", values="n").reindex(columns=languages).fillna(0.0) if len(top) else top

@@ -98,7 +98,7 @@ def train(windows: DataFrame, base: list[np.ndarray]) -> np.ndarray:
 
         dims = [f"d{k}" for k in range(attention.DIM)]
         copies = windows.repartition(context.defaultParallelism).mapInArrow(learn_share, ", ".join(["row long, n long", *(f"{d} float" for d in dims)]))
-        means = copies.groupBy("row").agg(*((F.sum(F.col(d) * F.col("n")) / F.sum("n")).alias(d) for d in dims)).toPandas()
+        means = copies.groupBy("row").agg(*((F.sum(F.col(d) * F.col("n")) / F.sum("n")).alias(d) for d in dims)).toArrow().to_pandas()
         weights = weights.copy()  # a row that no task trained stays
         weights[means["row"].to_numpy(np.int64)] = means[dims].to_numpy(np.float32)
         sent.unpersist()
@@ -117,8 +117,8 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     learned = learn(docs.where("NOT held_out"), folder)
     words = stored(learned.where("kind = 'word'").groupBy("key").agg(F.sum("n").alias("c")), "words")
     total, distinct = (int(x or 0) for x in words.agg(F.sum("c"), F.count("*")).first())
-    common = words.orderBy(F.desc("c"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
-    ids = learned.where("kind = 'id'").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    common = words.orderBy(F.desc("c"), "key").limit(COMMON_WORDS).toArrow().to_pandas().sort_values("key")
+    ids = learned.where("kind = 'id'").groupBy("key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     ids_seen = np.bincount(ids["key"].to_numpy(np.int64), ids["n"].to_numpy(np.float64), minlength=END_ID + 1)
     base = attention.log_frequencies(ids_seen)
     weights = train(learned.where("kind = 'window'").select("ids"), base)

@@ -95,7 +95,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
     marked = docs.join(F.broadcast(trusted.withColumn("good", F.lit(True))), docs["doc_id"] == trusted["doc_id"], "left")
     texts = marked.select(docs["text"].cast("string").alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
-    found = texts.mapInArrow(count, "bucket long, raw long, good long").groupBy("bucket").agg(F.sum("raw"), F.sum("good")).toPandas().to_numpy(np.int64)
+    found = texts.mapInArrow(count, "bucket long, raw long, good long").groupBy("bucket").agg(F.sum("raw"), F.sum("good")).toArrow().to_pandas().to_numpy(np.int64)
     raw, good = np.zeros((2, BUCKETS))
     raw[found[:, 0]], good[found[:, 0]] = found[:, 1], found[:, 2]
     # The trusted documents count beside PRIOR n-grams spread as in the whole corpus, so few of them reject little.
