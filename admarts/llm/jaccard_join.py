@@ -35,6 +35,7 @@ from admarts.llm.components import components, stored
 WORDS = 4
 MIN_PERCENT = 85
 RANKED_WORDS = 1 << 19  # most frequent words; all others rank as rarest in the order
+MARKS = 1 << 20  # hashes that tell which documents may be in a block
 BLOCK_NGRAMS = 2_000_000  # n-grams in a part of a large block
 
 
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERC
     classes = stored(filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("rep"), F.min_by("early", "doc_id").alias("early")), "classes")
 
     keys = classes.where("rep IS NOT NULL").select("rep", F.explode("early").alias("key"))
-    least = keys.groupBy("key").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).where("least < most")
+    least = keys.groupBy("key").agg(F.min("rep").alias("least"), F.count("*").alias("n")).where("n > 1")
     blocks = stored(components(keys.join(least, "key").select(F.col("rep").alias("a"), F.col("least").alias("b"))), "blocks")
 
     sized = blocks.join(classes, blocks["node"] == classes["rep"])
@@ -179,7 +180,11 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERC
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))))
-    members = docs.join(blocks, docs["doc_id"] == blocks["node"]).join(parts, "component").withColumn("part", part)
+    # Most documents are in no block. A table of at most MARKS hashes of those that are keeps their texts from the shuffle.
+    mark = lambda column: F.pmod(F.xxhash64(column), F.lit(MARKS)).alias("mark")
+    marks = blocks.select(mark("node")).distinct()
+    likely = docs.withColumn("mark", mark("doc_id")).join(F.broadcast(marks), "mark", "left_semi").drop("mark")
+    members = likely.join(blocks, likely["doc_id"] == blocks["node"]).join(parts, "component").withColumn("part", part)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
