@@ -4,13 +4,13 @@
   each month M the forecast is built as it would have been on the eve of M's
   payments (ledger lines of earlier service months only, delivery up to the end
   of M) and its turnover for M is compared with what M was actually paid.
-* :func:`gross_forecast_model` learns a unit price per billing format from
-  paid campaign-months (median of turnover per paid unit over the latest
-  training months) and predicts turnover for campaign-months the ledger does
-  not cover yet.
+* :func:`gross_forecast_model` learns unit prices per campaign and per billing
+  format from paid campaign-months (median of turnover per paid unit, recent
+  months weighing more) and predicts turnover for campaign-months the ledger
+  does not cover yet.
 
-The replay reads and allocates the delivery once; each replayed month then
-works on a small daily aggregate (see :func:`forecast_backtest_rolling`).
+The replayed months work on a small daily aggregate of the allocated delivery
+(see :func:`forecast_backtest_rolling`).
 """
 
 from __future__ import annotations
