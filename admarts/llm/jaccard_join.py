@@ -1,11 +1,12 @@
 """Exact near duplicates: documents whose sets of word n-grams overlap enough.
 
-All sets are sorted by one order: n-grams with a rare word first. Two similar
-sets must then share an n-gram near their beginnings, so
+All sets are sorted by one order: rare n-grams first, and of those the ones with
+a rare word. Two similar sets must then share an n-gram near their beginnings, so
 
 1. documents with equal sets become one class;
-2. classes that share an early n-gram are tied to the smallest such class, and
-   the connected ones form a block. No two similar sets lie in different blocks;
+2. classes that share an early n-gram are lined up by size, and neighbours are
+   tied unless their sizes differ too much. The connected ones form a block, and
+   no two similar sets lie in different blocks;
 3. inside a block the sets are stored as a prefix tree. Each set walks the tree
    once: sets below a branch share the overlap counted on the way there, and a
    branch is left when even its longest set could not reach the threshold, or
@@ -15,9 +16,9 @@ sets must then share an n-gram near their beginnings, so
 A block too large for one task is cut into parts, and each two parts meet in a
 task of their own, so no link is lost and no task holds an unbounded group.
 
-The order only steers the cost: an n-gram can't be in more places than its
-rarest word, so few unrelated documents share an early one. Every n-gram is
-looked at, and any order gives the same result.
+The order only steers the cost: passages that many documents quote come late,
+so few unrelated documents share an early n-gram. Every n-gram is looked at, and
+any order gives the same result.
 """
 
 from __future__ import annotations
@@ -27,64 +28,93 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from admarts.llm.batches import HELD_WORDS, Words, merged, mix, slices, text_hash, windows
 from admarts.llm.components import components, stored
 
 WORDS = 4
 MIN_PERCENT = 85
-RANKED_WORDS = 1 << 19  # most frequent words; all others rank as rarest in the order
+RANKED = 1 << 20  # most frequent words and n-grams; all others rank as rarest in the order
+HELD_NGRAMS = 1 << 22  # n-grams a task looks through for repeated ones at a time
 MARKS = 1 << 20  # hashes that tell which documents may be in a block
 BLOCK_NGRAMS = 2_000_000  # n-grams in a part of a large block
 
 
-def ngram_sets(texts: pa.Array, width: int, ranked: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
-    """The distinct n-grams of every text as sorted numbers, by the rank of the rarest word and then by hash.
+class Ranks:
+    """How frequent words and n-grams are: 1 to 31 for the known ones, 0 for all others."""
 
-    ``ranked`` holds the sorted hashes of frequent words and their ranks, 1 to 31.
-    """
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        order = np.argsort(hashes)
+        self.known = hashes[order]
+        self.ranks = np.clip(np.log2(np.maximum(2, counts[order])), 1, 31).astype(np.uint8)
+        self.maybe = np.zeros(1 << 24, bool)  # by the last bits of a hash: most n-grams are unknown
+        self.maybe[self.known & np.uint64(len(self.maybe) - 1)] = True
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(hashes), np.uint64)
+        at = np.flatnonzero(self.maybe[hashes & np.uint64(len(self.maybe) - 1)])
+        if len(at):
+            place = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
+            out[at] = np.where(self.known[place] == hashes[at], self.ranks[place], 0)
+        return out
+
+
+def ngram_sets(texts: pa.Array, width: int, ranks: Ranks) -> list[np.ndarray]:
+    """The distinct n-grams of every text as sorted numbers: by rank, by the rank of the rarest word, then by hash."""
     words = Words(texts, lower=True)
-    distinct, (known, ranks) = text_hash(words.distinct), ranked
-    rank = np.zeros(len(distinct), np.uint64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-        rank = np.where(known[at] == distinct, ranks[at], 0).astype(np.uint64)
-    hashes, rank = distinct[words.codes], rank[words.codes]
+    distinct = text_hash(words.distinct)
+    hashes, rank = distinct[words.codes], ranks(distinct)[words.codes]
     grams = windows(hashes, width)
     if len(grams):
         rarest = np.lib.stride_tricks.sliding_window_view(rank, width).min(axis=1)
-        grams = grams >> np.uint64(5) | rarest << np.uint64(59)
+        grams = grams >> np.uint64(10) | rarest << np.uint64(54) | ranks(grams) << np.uint64(59)
     out = []
     for a, b in zip(words.offsets[:-1], words.offsets[1:]):
         if b - a >= width:
             out.append(np.unique(grams[a : b - width + 1]))
         else:  # fewer words than an n-gram has: all of them as one, kept apart by their number
-            out.append(mix(windows(hashes[a:b], b - a), int(b - a)) >> np.uint64(5) if b > a else hashes[:0])
+            out.append(mix(windows(hashes[a:b], b - a), int(b - a)) >> np.uint64(10) if b > a else hashes[:0])
     return out
 
 
-def ranked_words(docs: DataFrame, limit: int = RANKED_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The ``limit`` most frequent words of all texts as sorted hashes, with the logarithm of their counts."""
+def frequent(docs: DataFrame, width: int, limit: int = RANKED) -> Ranks:
+    """Ranks of the ``limit`` most frequent words and n-grams of all texts.
+
+    A task passes on the n-grams it meets twice or more in ``HELD_NGRAMS``; what
+    is frequent in the corpus is so in most of its parts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
+        keys, counts, grams = [], [], []
+
+        def rows(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n)], ["hash", "n"])
+
+        def repeated() -> pa.RecordBatch:
+            distinct, n = np.unique(np.concatenate(grams), return_counts=True)
+            grams.clear()
+            return rows(distinct[n > 1], n[n > 1])
+
         for batch in slices(batches):
             words = Words(batch.column(0), lower=True)
-            keys.append(text_hash(words.distinct))
-            counts.append(np.bincount(words.codes, minlength=len(words.distinct)))
-            keys, counts = ([x] for x in merged(keys, counts))
-            if len(keys[0]) > HELD_WORDS:
-                yield pa.RecordBatch.from_arrays([pa.array(keys[0].astype(np.int64)), pa.array(counts[0])], ["word", "n"])
+            hashes = text_hash(words.distinct)
+            keys.append(hashes)
+            counts.append(np.bincount(words.codes, minlength=len(hashes)))
+            grams.append(windows(hashes[words.codes], width))
+            if sum(map(len, keys)) > HELD_WORDS:
+                yield rows(*merged(keys, counts))
                 keys, counts = [], []
+            if sum(map(len, grams)) > HELD_NGRAMS:
+                yield repeated()
         if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(keys[0].astype(np.int64)), pa.array(counts[0])], ["word", "n"])
+            yield rows(*merged(keys, counts))
+        if grams:
+            yield repeated()
 
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(limit).toArrow().to_pandas()
-    known = top["word"].to_numpy(np.int64).astype(np.uint64)
-    order = np.argsort(known)
-    return known[order], np.clip(np.log2(np.maximum(2, top["n"].to_numpy(np.float64)[order])), 1, 31).astype(np.uint8)
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    top = counts.where("n > 1").orderBy(F.desc("n"), "hash").limit(limit).toArrow().to_pandas()
+    return Ranks(top["hash"].to_numpy(np.int64).astype(np.uint64), top["n"].to_numpy(np.float64))
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
@@ -146,6 +176,39 @@ def linked_pairs(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> list[tup
     return pairs
 
 
+def likely_neighbours(classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all ``classes`` (rep, n_shingles, early) which might be linked.
+
+    The early n-grams are sorted over all tasks, with the sizes of their sets, so
+    one that very many sets share is spread over several tasks. Each task also
+    returns its first and last row, to tie what lies on either side of a border.
+    """
+    line = ["key", "n_shingles", "rep"]
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, last = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            first = rows[:, :1] if first is None else first
+            rows = rows if last is None else np.hstack([last, rows])
+            last = rows[:, -1:]
+            at = np.flatnonzero((rows[0, 1:] == rows[0, :-1]) & (100 * rows[1, :-1] >= percent * rows[1, 1:]))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, rows[:, at]), pa.array(rows[2, at + 1])], [*line, "next"])
+        if first is not None:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.hstack([first, last])), pa.nulls(2, pa.int64())], [*line, "next"])
+
+    keys = classes.select(F.explode("early").alias("key"), "n_shingles", "rep")
+    tied = stored(keys.repartitionByRange(*line).sortWithinPartitions(*line).mapInArrow(
+        tie, "key long, n_shingles long, rep long, next long"), "neighbours")
+    border = Window.orderBy(*line)  # two rows for each task
+    ends = tied.where("next IS NULL").select(
+        "rep", *(F.lead(c).over(border).alias(f"next_{c}") for c in line), "key", "n_shingles").where(
+        f"key = next_key AND 100 * n_shingles >= {percent} * next_n_shingles")
+    return tied.where("next IS NOT NULL").select(F.col("rep").alias("a"), F.col("next").alias("b")).union(ends.select("rep", "next_rep"))
+
+
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
@@ -155,7 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERC
     they equal a row that has one.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sent = docs.sparkSession.sparkContext.broadcast(ranked_words(docs))
+    sent = docs.sparkSession.sparkContext.broadcast(frequent(docs, width))
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -171,9 +234,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERC
     filled = outlines.where("n_shingles > 0")
     classes = stored(filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("rep"), F.min_by("early", "doc_id").alias("early")), "classes")
 
-    keys = classes.where("rep IS NOT NULL").select("rep", F.explode("early").alias("key"))
-    least = keys.groupBy("key").agg(F.min("rep").alias("least"), F.count("*").alias("n")).where("n > 1")
-    blocks = stored(components(keys.join(least, "key").select(F.col("rep").alias("a"), F.col("least").alias("b"))), "blocks")
+    blocks = stored(components(likely_neighbours(classes.where("rep IS NOT NULL"), percent)), "blocks")
 
     sized = blocks.join(classes, blocks["node"] == classes["rep"])
     parts = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("parts"))
