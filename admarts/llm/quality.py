@@ -1,8 +1,8 @@
 """Quality rules on whole texts, and a likelihood ratio against trusted documents.
 
-Every word and pair of neighbouring words is hashed to a bucket. Two
-multinomials over the buckets are counted in one pass over all documents: one
-of documents marked as trusted, one of the raw corpus. A document's score is
+Every word and pair of neighbouring words is hashed to a bucket. The buckets
+are counted in one pass over all documents: once for documents marked as
+trusted, once for the raw corpus. A document's score is
 the mean over its words and pairs of the log-likelihood ratio of the two, so it
 doesn't depend on length. Documents under a fixed score are rejected, as are
 those that fail the plain rules.
@@ -31,7 +31,9 @@ MAX_REPEATED_PERCENT = 30
 # among trusted documents as in the whole corpus.
 MIN_SCORE = math.log(0.9)
 TRUSTED_DOCUMENTS = 20_000
-PRIOR = 2_000_000
+# Every bucket counts as seen this often more, at the trusted documents' usual share. So a rare bucket tells
+# little, a frequent one as much in a small table as in a large one.
+PRIOR = 100
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -98,10 +100,10 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     found = texts.mapInArrow(count, "bucket long, raw long, good long").groupBy("bucket").agg(F.sum("raw"), F.sum("good")).toArrow().to_pandas().to_numpy(np.int64)
     raw, good = np.zeros((2, BUCKETS))
     raw[found[:, 0]], good[found[:, 0]] = found[:, 1], found[:, 2]
-    # The trusted documents count beside PRIOR n-grams spread as in the whole corpus, so few of them reject little.
-    raw = (raw + 1) / (raw + 1).sum()
-    good = (good + PRIOR * raw) / (good.sum() + PRIOR)
-    return np.log(good / raw).astype(np.float32)
+    share = good.sum() / max(1, raw.sum())
+    if not share:
+        return np.zeros(BUCKETS, np.float32)
+    return np.log((good + PRIOR * share) / (raw + PRIOR) / share).astype(np.float32)
 
 
 def assess(docs: DataFrame, weights: np.ndarray, *keep: Column, min_score: float = MIN_SCORE) -> DataFrame:
