@@ -1,11 +1,11 @@
 """Scores whole texts with a language model and with plain word frequencies.
 
 One pass over the training documents counts all their words and subword ids,
-and keeps every ``TRAIN_EVERY``-th window of ids. Tasks then train copies of a
-small attention model on their shares of those windows. After each round the
-copies are joined by a mean of each row of weights, weighted by how often a
-task trained it, and the next round starts from there. A last pass scores every
-text.
+and lays all ids out in windows. Each round of training takes its own share of
+the windows, so every id is learned from once. Tasks train copies of a small
+attention model on their parts of the share. After each round the copies are
+joined by a mean of each row of weights, weighted by how often a task trained
+it, and the next round starts from there. A last pass scores every text.
 
 Word counts are kept by 64-bit hash. The ``COMMON_WORDS`` most frequent ones are
 sent to the scoring tasks; rarer words are looked up by a join, so the
@@ -31,7 +31,6 @@ from admarts.llm.tokens import encoder, tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 50256
-TRAIN_EVERY = 16
 WINDOWS_PER_STEP = 32
 ROUNDS = 3
 COMMON_WORDS = 1 << 19
@@ -50,7 +49,7 @@ def learn(training: DataFrame, folder: str | None = None) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file(TOKENIZER, folder))
-        ids_seen, words, counts, texts = np.zeros(encode.size, np.int64), [], [], 0
+        ids_seen, words, counts, texts, laid_out = np.zeros(encode.size, np.int64), [], [], 0, 0
 
         def rows(kind: str, keys: np.ndarray, n: np.ndarray, values: pa.Array | None = None) -> pa.RecordBatch:
             values = pa.nulls(len(keys), pa.list_(pa.int32())) if values is None else values
@@ -68,9 +67,10 @@ def learn(training: DataFrame, folder: str | None = None) -> DataFrame:
                 words, counts = [], []
             ids, offsets = encode(lowered(batch.column(0)), END_ID)
             ids_seen += np.bincount(ids, minlength=encode.size)
-            windows = attention.Windows(ids, offsets, END_ID).rows(TRAIN_EVERY)
+            windows = attention.Windows(ids, offsets, END_ID).rows(1)
             values = pa.FixedSizeListArray.from_arrays(pa.array(windows.ravel().astype(np.int32)), windows.shape[1]).cast(pa.list_(pa.int32()))
-            yield rows("window", np.arange(len(windows)), np.full(len(windows), windows.shape[1]), values)
+            yield rows("window", laid_out + np.arange(len(windows)), np.full(len(windows), windows.shape[1]), values)
+            laid_out += len(windows)
         if texts:
             yield rows("word", *merged([*words, np.array([END_WORD])], [*counts, np.array([texts])]))
             yield rows("id", np.flatnonzero(ids_seen), ids_seen[ids_seen > 0])
@@ -79,10 +79,10 @@ def learn(training: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def train(windows: DataFrame, base: list[np.ndarray]) -> np.ndarray:
-    """Weights of the model after ``ROUNDS`` rounds over ``windows`` (ids)."""
+    """Weights of the model after ``ROUNDS`` rounds, each over its share of ``windows`` (key, ids)."""
     context = windows.sparkSession.sparkContext
     weights = attention.fresh_weights()
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         sent = context.broadcast((weights, base))
 
         def learn_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,8 @@ def train(windows: DataFrame, base: list[np.ndarray]) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["row", "n", *dims])
 
         dims = [f"d{k}" for k in range(attention.DIM)]
-        copies = windows.repartition(context.defaultParallelism).mapInArrow(learn_share, ", ".join(["row long, n long", *(f"{d} float" for d in dims)]))
+        share = windows.where(F.col("key") % ROUNDS == turn).select("ids")
+        copies = share.repartition(context.defaultParallelism).mapInArrow(learn_share, ", ".join(["row long, n long", *(f"{d} float" for d in dims)]))
         means = copies.groupBy("row").agg(*((F.sum(F.col(d) * F.col("n")) / F.sum("n")).alias(d) for d in dims)).toArrow().to_pandas()
         weights = weights.copy()  # a row that no task trained stays
         weights[means["row"].to_numpy(np.int64)] = means[dims].to_numpy(np.float32)
@@ -121,7 +122,7 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     ids = learned.where("kind = 'id'").groupBy("key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     ids_seen = np.bincount(ids["key"].to_numpy(np.int64), ids["n"].to_numpy(np.float64), minlength=END_ID + 1)
     base = attention.log_frequencies(ids_seen)
-    weights = train(learned.where("kind = 'window'").select("ids"), base)
+    weights = train(learned.where("kind = 'window'").select("key", "ids"), base)
     sent = docs.sparkSession.sparkContext.broadcast(
         (common["key"].to_numpy(np.int64), np.log10(common["c"].to_numpy(np.float64) + 0.5), weights, base))
 
