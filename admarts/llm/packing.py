@@ -16,11 +16,10 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from admarts.llm.batches import slices, spread
+from admarts.llm.batches import offsets_of, slices, spread
 from admarts.llm.tokens import encoder, tokenizer_file
 
 SEQUENCE_LENGTH = 4096
@@ -81,14 +80,15 @@ def first_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
 def place(pieces: DataFrame, groups: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Adds sequence_id and offset: each of ``groups`` random groups packed by first-fit decreasing."""
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True])
-        bins, offsets = first_fit(group["length"].tolist(), length)
-        return group.drop(columns="part").assign(sequence_id=(key[0] << 32) + np.array(bins, np.int64), offset=np.array(offsets, np.int64))
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.drop_columns("part").sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
+        bins, offsets = first_fit(group["length"].to_pylist(), length)
+        sequences = (key[0].as_py() << 32) + np.array(bins, np.int64)
+        return group.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets, pa.int64()))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
     part = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).cast("long")
-    return pieces.withColumn("part", part).groupBy("part").applyInPandas(pack, schema)
+    return pieces.withColumn("part", part).groupBy("part").applyInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder: str | None = None,
@@ -96,3 +96,18 @@ def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, [ids,] sequence_id, offset."""
     groups = -(-docs.count() // GROUP_PIECES) or 1
     return place(token_pieces(docs, tokenizer, folder, length, end_id, keep_ids), groups, length)
+
+
+def describe(packed: DataFrame) -> DataFrame:
+    """The rows of ``pack_documents`` with the length and checksum of the ids they hold in place of the ids."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, ends = ids.flatten().to_numpy().astype("<u4"), offsets_of(ids.value_lengths().to_numpy())
+            held = {"length": pa.array(np.diff(ends)), "ids_crc32": pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())}
+            yield pa.RecordBatch.from_arrays([held[n] if n in held else batch.column(n) for n in names], names)
+
+    schema = packed.drop("ids").schema
+    names = schema.names
+    return packed.mapInArrow(measure, schema)

@@ -25,8 +25,8 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's token ids placed in training sequences of 4096."""
-    return packing.pack_documents(documents(spark, source_dir))
+    """Where every document's token ids lie in training sequences of 4096, with checksums of the ids there."""
+    return packing.describe(packing.pack_documents(documents(spark, source_dir), keep_ids=True))
 
 
 def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
