@@ -2,9 +2,10 @@
 
 Known forms are assignments to names such as ``password`` (kind ``assign``),
 access key ids (``access``) and long runs of hexadecimal digits (``hex``).
-Beyond them, a run of key characters that mixes letters with digits or cases is
-a random string (kind ``random``) if a vocabulary trained on natural text needs
-a token for every few characters of it. Digests of the usual lengths and UUIDs
+Beyond them, key characters that mix letters with digits or cases are a random
+string (kind ``random``) if a vocabulary trained on natural text needs a token
+for every few of them. Names, paths and known forms beside a random string are
+judged apart from it. Digests of the usual lengths and UUIDs
 are identifiers, not secrets, and are left out of that test.
 
 NULL and empty texts have no spans. Spans of a kind never overlap.
@@ -31,11 +32,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])|(?:.*[a-z][A-Z]){2}", re.S)
-IDENTIFIER = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                        r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})\Z")
+PART = re.compile(r"[A-Za-z0-9+]+")
+IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+                        r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9+])")
 # Any text with a span holds one of these. A superset of the patterns above, for a fast first look.
 HINT = r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[A-Za-z0-9+/_=-]{20}"
 CHARS_PER_TOKEN = 2.0
+LEAST = 20  # characters of a random string
+SHORT = 3  # parts up to this length look alike in names and in keys
+CLEAR_NAME = 1.5  # so many times the characters per token make a part a name for certain
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -55,15 +60,60 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
 
 
+def outside(begin: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the ranges of ``taken`` leave of a range."""
+    for a, b in sorted(taken):
+        if begin < a:
+            yield begin, min(a, end)
+        begin = max(begin, b)
+    if begin < end:
+        yield begin, end
+
+
+def random_ranges(run: str, encoding, most: float) -> list[tuple[int, int]]:
+    """The random strings in a run of key characters.
+
+    Keys may hold ``/``, ``_`` and ``-`` themselves, so neighbouring parts are
+    taken together up to a ``=`` or a part that reads like a name. Short parts
+    of a key can look like names, so first only clear names count. A run
+    without such a string is judged as a whole.
+    """
+    def random(a: int, b: int, most: float = most) -> bool:
+        return b - a < most * len(encoding.encode_ordinary(run[a:b]))
+
+    def key(a: int, b: int) -> bool:
+        return b - a >= LEAST and bool(MIXED.match(run[a:b])) and random(a, b)
+
+    if not MIXED.match(run):
+        return []
+    for limit in (CLEAR_NAME * most, most):
+        joined, last = [], None  # last: the end of the part before, if it can belong to a key
+        for a, b in (m.span() for m in PART.finditer(run)):
+            if b - a > SHORT and not random(a, b, limit):
+                last = None
+                continue
+            if last is None or "=" in run[last:a]:
+                joined.append((a, b))
+            else:
+                joined[-1] = (joined[-1][0], b)
+            last = b
+        found = [x for x in joined if key(*x)]
+        if found:
+            return found
+    return [(0, len(run))] if key(0, len(run)) else []
+
+
 def random_spans(text: str, known: list[tuple[int, int, int]], encoding, most: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
-    """Random strings outside the known spans."""
+    """Random strings outside the known spans and identifiers."""
     found = []
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if not MIXED.match(run) or IDENTIFIER.match(run) or any(a < m.end() and m.start() < b for a, _, b in known):
+        if not MIXED.match(m[0]):
             continue
-        if len(run) < most * len(encoding.encode_ordinary(run)):
-            found.append((m.start(), 3, m.end()))
+        taken = [(a, b) for a, _, b in known if a < m.end() and m.start() < b]
+        taken += [i.span() for i in IDENTIFIER.finditer(text, m.start(), m.end())]
+        for begin, end in outside(m.start(), m.end(), taken):
+            if end - begin >= LEAST:
+                found += [(begin + a, 3, begin + b) for a, b in random_ranges(text[begin:end], encoding, most)]
     return found
 
 
