@@ -122,8 +122,11 @@ def store_ledger_totals(totals: DataFrame, path: str, build: int) -> None:
     totals.withColumn("build", F.lit(build)).write.mode("append").partitionBy("build").parquet(ledger_path(path))
 
 
-def build_revenue_mart(spark: SparkSession, source_dir: str, path: str) -> None:
+def build_revenue_mart(spark: SparkSession, source_dir: str, path: str, booked_before: dt.date | None = None) -> None:
+    """Write the revenue mart once; with ``booked_before`` from the ledger lines booked before that day."""
     src = load_sources(spark, source_dir)
+    if booked_before is not None:
+        src = src.replaced(payments=src.payments.where(F.col("end_date") < F.lit(booked_before)))
     marts.append_revenue_mart(revenue_mart_of(src), path)
     store_ledger_totals(rv.payment_rollup(src.payments), path, 0)
 
@@ -157,9 +160,10 @@ def restate_revenue_mart(spark: SparkSession, source_dir: str, path: str,
 
 
 def revenue_mart_restate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the revenue mart, restate what has changed since and return the
-    whole table."""
+    """Build the revenue mart as it was before the latest booking month, restate
+    it with the whole ledger and return the whole table."""
     path = fresh_location(spark, "com")
-    build_revenue_mart(spark, source_dir, path)
+    latest = load_sources(spark, source_dir).payments.agg(F.trunc(F.max("end_date"), "month")).first()[0]
+    build_revenue_mart(spark, source_dir, path, latest)
     restate_revenue_mart(spark, source_dir, path)
     return marts.read_revenue_mart(spark, path)

@@ -70,6 +70,16 @@ def test_restate_follows_late_payments(spark, scratch):
     assert rows[0] == rows[1]
 
 
+def test_restate_job_rewrites_months(spark, monkeypatch):
+    """The latest bookings turn forecasts into actuals, so the job has months to rewrite."""
+    restate, months = jobs.restate_revenue_mart, []
+    monkeypatch.setattr(jobs, "restate_revenue_mart", lambda *args: months.append(restate(*args)))
+    columns = ["id", "date", "model2", "gross", "gross_ff", "revenue_ff", "cpm"]
+    out, whole = jobs.revenue_mart_restate(spark, data_dir("sf0.001")), jobs.revenue_mart_of(jobs.load_sources(spark, data_dir("sf0.001")))
+    rows = [sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in spark_rows(df.select(columns))), key=str) for df in (out, whole)]
+    assert months[0] is not None and rows[0] == rows[1]
+
+
 def test_refresh_brings_in_late_rows(spark, scratch):
     """Rows loaded in December are missing from the first build."""
     early = {t: spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{t}.parquet")).where("loaded_at < '2024-12-01'") for t in ("requests_report", "impressions_report")}
