@@ -55,7 +55,8 @@ def fill_rate_anomalies(daily: DataFrame, keys: list[str], history_days: int = H
         "_past_requests": sw,
     })
     days, past_requests = F.col("history"), F.col("_past_requests")
-    spread = (days * F.greatest(F.col("_var"), F.lit(0.0)) + PRIOR_DAYS * PRIOR_DEVIATION**2) / (days + PRIOR_DAYS)
+    prior = PRIOR_DAYS * F.greatest(1 - days / history_days, F.lit(0.0))  # a full history stands for itself
+    spread = (days * F.greatest(F.col("_var"), F.lit(0.0)) + prior * PRIOR_DEVIATION**2) / (days + prior)
     # One request of either outcome is added, so that no rate counts as certain.
     rate = (F.col("expected_fill_rate") * past_requests + 1) / (past_requests + 2)
     chance = F.greatest(rate * (1 - rate), F.lit(0.0)) * (1 / req + 1 / past_requests)
