@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from admarts.llm import fingerprints, jaccard_join, language, lm_scores, packing, quality, secret_scan, sentence_pieces, token_files, url_filter
+from admarts.llm import fill_in_middle, fingerprints, jaccard_join, language, lm_scores, packing, quality, secret_scan, sentence_pieces, token_files, url_filter
 from admarts.session import fresh_location
 
 
@@ -101,3 +101,10 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The subword ids of every document, with a check that they decode to its text."""
     return sentence_pieces.encode_pieces(documents(spark, source_dir))
+
+
+def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the new and of the rebuilt text."""
+    return fill_in_middle.fill_in_middle(documents(spark, source_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
