@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from admarts.llm import fill_in_middle, fingerprints, jaccard_join, language, lm_scores, packing, quality, secret_scan, sentence_pieces, token_files, url_filter
+from admarts.llm import fill_in_middle, fingerprints, jaccard_join, language, lm_scores, packing, quality, quality_classifier, secret_scan, sentence_pieces, token_files, url_filter
 from admarts.session import fresh_location
 
 
@@ -108,3 +108,10 @@ def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return fill_in_middle.fill_in_middle(documents(spark, source_dir)).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How good every document is, learned from trusted and unlabelled ones among four fifths of them."""
+    learn_from = ~held_out_share(5, 0)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    return quality_classifier.classify(documents(spark, source_dir), labels, quality.trusted_ids(labels.where(learn_from)), learn_from)
