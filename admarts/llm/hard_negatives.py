@@ -35,7 +35,7 @@ LEAF = 32
 OPENED = 64
 # A block holds about as many vectors as there are anchors, within these bounds, so that copies of the anchors
 # don't outgrow the table.
-SMALLEST_BLOCK, LARGEST_BLOCK = 1 << 10, 1 << 16
+SMALLEST_BLOCK, LARGEST_BLOCK = 1 << 12, 1 << 16
 
 
 class CoverTree:
@@ -67,44 +67,57 @@ class CoverTree:
             children[node] = begin, len(members)
         rows = np.concatenate(members)
         self.ids, self.labels, self.vectors = ids[rows], labels[rows], vectors[rows]
-        self.offsets = offsets_of(np.array([len(m) for m in members]))
+        self.sizes = np.array([len(m) for m in members])
+        self.offsets = offsets_of(self.sizes)[:-1]
         self.centres, self.children = vectors[centres], np.array(children)
-        self.angles = 2 * np.arcsin(np.minimum(1, np.array(radii) / (2 * self.length or 1)))
+        # A node's radius is seen under an angle; half is the sine of half of it.
+        half = np.minimum(1, np.array(radii) / (2 * self.length or 1))
+        self.cosines, self.sines = 1 - 2 * half**2, 2 * half * np.sqrt(1 - half**2)
 
-    def bounds(self, nodes: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-        """For each node its number and the least and greatest score that its vectors can have."""
+    def approach(self, begin: int, end: int, anchor: np.ndarray) -> np.ndarray:
+        """For each node from ``begin`` to ``end`` its number, its centre's score, and the least and greatest score it can hold."""
         size = np.sqrt(anchor @ anchor) * self.length
-        angle = np.arccos(np.clip(self.centres[nodes] @ anchor / (size or 1), -1, 1))
-        rounding = 1e-6 * size
-        least = size * np.cos(np.minimum(np.pi, angle + self.angles[nodes])) - rounding
-        most = size * np.cos(np.maximum(0, angle - self.angles[nodes])) + rounding
-        return np.stack([nodes, least, most])
+        scores = self.centres[begin:end] @ anchor
+        # The cosines of the angle to the centre, less and plus the node's own angle, from those of both.
+        cos, node_cos = scores / (size or 1), self.cosines[begin:end]
+        along = cos * node_cos
+        across = np.sqrt(np.maximum(0, 1 - cos * cos)) * self.sines[begin:end]
+        out = np.empty((4, end - begin))
+        out[0] = np.arange(begin, end)
+        out[1] = scores
+        out[2] = size * (np.where(cos <= -node_cos, -1, along - across) - 1e-6)
+        out[3] = size * (np.where(cos >= node_cos, 1, along + across) + 1e-6)
+        return out
 
     def search(self, anchor: np.ndarray, usable: np.ndarray, low: np.ndarray, high: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Window, id and score of the ``count`` best ``usable`` vectors in each window of scores from ``low`` to ``high``."""
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         begins = ends = np.zeros(len(low), np.int64)
         needed = low
-        waiting = self.bounds(np.zeros(1, np.int64), anchor)
+        waiting = self.approach(0, 1, anchor)
         while True:
-            waiting = waiting[:, ((waiting[2][:, None] >= needed) & (waiting[1][:, None] <= high)).any(axis=1)]
+            waiting = waiting[:, ((waiting[3] >= needed[:, None]) & (waiting[2] <= high[:, None])).any(axis=0)]
             if not waiting.shape[1]:
                 break
-            waiting = waiting[:, np.argsort(-waiting[2])]
-            opened, waiting = waiting[0, :OPENED].astype(np.int64), waiting[:, OPENED:]
+            if waiting.shape[1] > OPENED:
+                waiting = waiting[:, np.argpartition(-waiting[3], OPENED)]
+            opened, centre_scores, waiting = waiting[0, :OPENED].astype(np.int64), waiting[1, :OPENED], waiting[:, OPENED:]
             first, last = self.children[opened].T
-            waiting = np.concatenate([waiting, self.bounds(spread(first, last - first), anchor)], axis=1)
-            new = spread(self.offsets[opened], self.offsets[opened + 1] - self.offsets[opened])
-            new = new[usable[new]]
-            if not len(new):
+            inner = last > 0
+            waiting = np.concatenate([waiting, *(self.approach(a, b, anchor) for a, b in zip(first[inner], last[inner]))], axis=1)
+            # a leaf's first vector is its centre, whose score is known
+            begin, size = self.offsets[opened[~inner]], self.sizes[opened[~inner]]
+            others = spread(begin + 1, size - 1)
+            new, new_scores = np.append(begin, others), np.append(centre_scores[~inner], self.vectors[others] @ anchor)
+            fit = usable[new] & (new_scores >= needed.min(initial=np.inf)) & (new_scores <= high.max(initial=-np.inf))
+            if not fit.any():
                 continue
-            rows, scores = np.append(rows, new), np.append(scores, self.vectors[new] @ anchor)
+            rows, scores = np.append(rows, new[fit]), np.append(scores, new_scores[fit])
             order = np.lexsort((self.ids[rows], -scores))
             rows, scores = rows[order], scores[order]
             begins = np.searchsorted(-scores, -high)
             ends = np.maximum(begins, np.minimum(begins + count, np.searchsorted(-scores, -low, side="right")))
-            full = ends - begins == count
-            needed = np.where(full, scores[ends - 1], low)
+            needed = np.where(ends - begins == count, scores[ends - 1], low)
             # only what a window has found so far can still be an answer
             kept = np.unique(spread(begins, ends - begins))
             rows, scores = rows[kept], scores[kept]
