@@ -5,11 +5,13 @@ Each job takes ``(spark, source_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admarts.functions import month_of, safe_div, sum_or_zero
-from admarts.operators import anomalies
+from admarts.operators import anomalies, inventory
 from admarts.operators import traffic as ops
 from admarts.session import fresh_location
 from admarts.sources import load_sources, marts, read_table
@@ -177,3 +179,19 @@ def unfilled_placements(spark: SparkSession, source_dir: str) -> DataFrame:
     return per.where((F.col("requests") > 0) & (F.col("_imp") == 0)).select(
         "month", "pad_id", "block_id", "format", "requests"
     )
+
+
+def request_inventory_forecast(spark: SparkSession, source_dir: str,
+                               holdout_from: dt.date = dt.date(2024, 11, 1)) -> DataFrame:
+    """Daily requests per display format for the four weeks after the latest
+    day, and for the four weeks from ``holdout_from`` on next to what came."""
+    src = load_sources(spark, source_dir)
+    daily = inventory.daily_inventory(src.requests, src.formats)
+    latest = daily.agg(F.max("date")).first()[0]
+    future = latest + dt.timedelta(days=1) if latest else holdout_from
+    parts = []
+    for span, start in (("holdout", holdout_from), ("future", future)):
+        rows = inventory.forecast_inventory(daily, start)
+        actual = F.col("requests") if span == "holdout" else F.lit(None).cast("long")
+        parts.append(rows.select(F.lit(span).alias("span"), "date", "format", actual.alias("requests"), "predicted_requests"))
+    return parts[0].unionByName(parts[1])
