@@ -27,11 +27,15 @@ def ledger_cutoffs(payments: DataFrame) -> DataFrame:
     """One row: ``paid_cutoff`` = greatest month_end; ``forecast_cutoff`` =
     month_end of the line with the greatest end_date (ties: larger month_end;
     a NULL end_date ranks lowest). An empty ledger gives NULLs."""
-    return payments.agg(
+    return payments.agg(*cutoff_columns())
+
+
+def cutoff_columns() -> list[Column]:
+    return [
         F.max("month_end").alias("paid_cutoff"),
         F.max_by("month_end", F.when(F.col("end_date").isNotNull(),
                                      F.struct("end_date", "month_end"))).alias("forecast_cutoff"),
-    )
+    ]
 
 
 def forecast_cutoff(payments: DataFrame) -> Column:
@@ -52,10 +56,10 @@ def with_devices(actuals: DataFrame, devices: DataFrame) -> DataFrame:
     }).drop("_model", "_surface_group")
 
 
-def rate_cells(rows: DataFrame) -> DataFrame:
-    """Totals per display format, billing format, month and measure; the
-    input of both the monthly rates and the last known rates."""
-    return rows.groupBy("format", *RATE_GROUP).agg(
+def rate_cells(rows: DataFrame, *by: str) -> DataFrame:
+    """Totals per display format, billing format, month and measure, and per
+    the columns ``by``; the input of both the monthly rates and the last known rates."""
+    return rows.groupBy(*by, "format", *RATE_GROUP).agg(
         F.sum("impressions").alias("units"),
         F.sum("gross").alias("gross"),
         F.sum("paying_impressions").alias("paying"),
@@ -64,11 +68,11 @@ def rate_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rates(cells: DataFrame, seller_share_by_measure: bool = False) -> DataFrame:
+def monthly_rates(cells: DataFrame, seller_share_by_measure: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Unit price, agency share and paid ratio per billing format, month and
     measure. ``sel`` spans all measures of the format-month unless
     ``seller_share_by_measure``."""
-    group = cells.groupBy(*RATE_GROUP).agg(
+    group = cells.groupBy(*by, *RATE_GROUP).agg(
         F.sum("units").alias("impressions_by_format"),
         F.sum("gross").alias("s"),
         F.sum("paying").alias("q"),
@@ -77,7 +81,7 @@ def monthly_rates(cells: DataFrame, seller_share_by_measure: bool = False) -> Da
     if seller_share_by_measure:
         sel = F.col("_sel_measure")
     else:
-        sel = F.sum("_sel_measure").over(Window.partitionBy("adv_format_com", "datem"))
+        sel = F.sum("_sel_measure").over(Window.partitionBy(*by, "adv_format_com", "datem"))
     return group.withColumn("sel", sel).drop("_sel_measure").withColumns({
         "av": safe_div("s", "q"),
         "pct_seller": safe_div("sel", "s"),
@@ -94,14 +98,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_k_{k}" for k in keys])
 
 
-def last_known_rates(cells: DataFrame, rates: DataFrame, keys: tuple[str, ...] = ("format",)) -> DataFrame:
+def last_known_rates(cells: DataFrame, rates: DataFrame, keys: tuple[str, ...] = ("format",),
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """Latest non-NULL unit price and agency share per display format.
 
     'Latest' is the greatest (date, billing format, measure with NULL as '')
-    over the whole table; the value never expires.
+    over the whole table; the value never expires. ``by`` are key columns that
+    the rates have besides their group.
     """
-    cell_rates = null_safe_join(cells.select(*keys, *RATE_GROUP, "last_date"),
-                                 rates.select(*RATE_GROUP, "av", "pct_seller"), RATE_GROUP)
+    group = [*by, *RATE_GROUP]
+    cell_rates = null_safe_join(cells.select(*dict.fromkeys([*keys, *group]), "last_date"),
+                                 rates.select(*group, "av", "pct_seller"), group)
     order = F.struct("last_date", "adv_format_com", F.coalesce("measure", F.lit("")))
     return cell_rates.groupBy(*keys).agg(
         F.max_by("av", F.when(F.col("av").isNotNull(), order)).alias("last_av"),

@@ -55,12 +55,12 @@ def attach_campaign_units(units: DataFrame) -> DataFrame:
     return units.join(totals, CAMPAIGN_MONTH, "left")
 
 
-def payment_rollup(payments: DataFrame) -> DataFrame:
-    """Ledger totals per campaign id, billing format and service month, with
-    keys exactly as stored. ``selleru`` sums ``amount - gross_revenue`` over
+def payment_rollup(payments: DataFrame, *by: str) -> DataFrame:
+    """Ledger totals per campaign id, billing format and service month (and the
+    columns ``by``), with keys exactly as stored. ``selleru`` sums ``amount - gross_revenue`` over
     lines where both are present."""
     money = "decimal(28,2)"
-    return payments.groupBy("id_im", "number1", month_of("period1").alias("month")).agg(
+    return payments.groupBy(*by, "id_im", "number1", month_of("period1").alias("month")).agg(
         F.sum("gross_revenue").cast(money).alias("gross_revenue"),
         F.sum("amount").cast(money).alias("gross_rk"),
         F.sum(F.col("amount") - F.col("gross_revenue")).cast(money).alias("selleru"),

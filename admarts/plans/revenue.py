@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from admarts import schemas
 from admarts.functions import is_paid, month_of, safe_div
+from admarts.operators import cells
 from admarts.operators import forecast as fc
 from admarts.operators import revenue as rv
-from admarts.sources import load_sources, read_table
+from admarts.sources import Sources, load_sources, read_table
 
 
 def actual_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,6 +179,26 @@ def revenue_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# New lines are those booked from this day on.
+BOOKED_SINCE = "2024-10-29"
+
+
+def delivery_cells(src: Sources) -> DataFrame:
+    return cells.delivery_cells(src.impressions, src.measures, src.devices, src.formats)
+
+
+def ledger_restatement_impact(spark: SparkSession, source_dir: str, since: str = BOOKED_SINCE) -> DataFrame:
+    """Months that newly booked ledger lines reopen, and their money before and after."""
+    src = load_sources(spark, source_dir)
+    return cells.restatement_impact(delivery_cells(src), src.payments, since)
+
+
+def turnover_bridge_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each format's turnover changed from one month to the next: volume, mix or price."""
+    src = load_sources(spark, source_dir)
+    return cells.turnover_bridge(cells.with_money(delivery_cells(src), cells.one_ledger(src.payments)))
+
+
 # The cutoffs as a SQL statement.
 LEDGER_CUTOFFS_SQL = """
 SELECT (SELECT max(month_end) FROM payment) AS paid_cutoff,
