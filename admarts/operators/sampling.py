@@ -1,54 +1,33 @@
 """Uniform sampling without replacement within strata.
 
-Every row gets a uniform random key from the seed; a stratum's sample is its
-``k`` rows with the smallest keys, which is a uniform draw without replacement
-in which repeated rows are separate candidates. Sorting a whole stratum would
-put it in one task, so rows are first kept only below a per-stratum threshold
-expected to pass about ``k + 4 sqrt(k) + 8`` rows (the stratum sizes come from
-one partial aggregate). A stratum that passes fewer than ``min(k, n)`` rows is
-ranked again over all its rows, so the sample is exact either way; that second
-pass is rare (well under 1 in 10,000 strata for ``k = 20``).
+Every row gets a random key from the seed, its own values and, for repeated
+rows, its number among them; a stratum's sample is its ``k`` rows with the
+smallest keys. The keys don't depend on how the rows are stored, so the same
+seed and the same rows always give the same sample.
 
-The keys depend on the seed and on the file splits of the input, so the same
-seed, files and read settings give the same sample.
+Only hashes of the rows are counted, ranked and shuffled. The chosen rows, at
+most ``k`` for each stratum, are then looked up by their hashes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def keep_probability(k: int, n: Column) -> Column:
-    """Share of a stratum of ``n`` rows that passes the first filter."""
-    target = k + 4.0 * math.sqrt(k) + 8.0
-    return F.least(F.lit(1.0), F.lit(target) / n)
-
-
 def stratified_sample(rows: DataFrame, strata: Sequence[str], k: int, seed: int) -> DataFrame:
     """``min(k, n)`` rows of each stratum of ``n`` rows, with the input's
     columns."""
-    strata = list(strata)
-    keyed = rows.withColumn("_key", F.rand(seed))
-    sizes = keyed.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_keep", keep_probability(k, F.col("_n")))
-    order = Window.partitionBy(*strata).orderBy("_key")
-
-    passed = keyed.join(sizes, strata).where(F.col("_key") < F.col("_keep"))
-    ranked = passed.withColumn("_rank", F.row_number().over(order))
-    short = (
-        ranked.groupBy(*strata).agg(F.count(F.lit(1)).alias("_got"), F.first("_n").alias("_n"))
-        .where(F.col("_got") < F.least(F.lit(k), F.col("_n")))
-        .select(*strata)
-    )
-    first = ranked.where(F.col("_rank") <= k).join(short, strata, "left_anti")
-    again = (
-        keyed.join(short, strata)
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= k)
-    )
-    return first.select(*rows.columns).unionByName(again.select(*rows.columns))
+    # together 96 bits tell different rows apart
+    values = F.struct(*rows.columns)
+    row = ["_hash", "_hash2"]
+    hashed = rows.withColumns({"_hash": F.xxhash64(values), "_hash2": F.hash(F.lit(seed), values)})
+    copies = hashed.groupBy(*strata, *row).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = copies.select(*strata, *row, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    order = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), *row, "_copy"), *row, "_copy")
+    chosen = keyed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+    wanted = chosen.groupBy(*row).agg(F.count(F.lit(1)).alias("_wanted"))
+    number = F.row_number().over(Window.partitionBy(*row).orderBy("_hash"))
+    return hashed.join(wanted, row).withColumn("_copy", number).where(F.col("_copy") <= F.col("_wanted")).select(*rows.columns)

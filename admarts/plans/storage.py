@@ -8,8 +8,9 @@
   harmless. The month list is small (bounded by the calendar), so it is turned
   into date-range predicates that reach the Parquet scans.
 * :func:`restate_revenue_mart` rewrites the revenue mart from the first month
-  whose ledger totals differ from those the table was last built with. The
-  totals are kept beside the table, one snapshot for each build.
+  that changed since the table was last built: by its ledger totals, or because
+  a ledger cutoff moved. Totals and cutoffs are kept beside the table, one
+  snapshot for each build.
 
 The ``(spark, source_dir)`` jobs write into a new location below the shared
 folder (``spark.checkpoint.dir``) and return what the table then holds.
@@ -20,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from admarts.functions import month_of
@@ -113,13 +114,20 @@ def revenue_mart_of(src: Sources) -> DataFrame:
     )
 
 
-def ledger_path(path: str) -> str:
-    return f"{path.rstrip('/')}_ledger"
+# What the table's builds used: totals per campaign, format and service month, and one row of cutoffs.
+LEDGER_TOTALS = ("id_im string, number1 string, month date, gross_revenue decimal(28,2), gross_rk decimal(28,2), "
+                 "selleru decimal(28,2), lines long, build int")
+LEDGER_CUTOFFS = "paid_cutoff date, forecast_cutoff date, build int"
 
 
-def store_ledger_totals(totals: DataFrame, path: str, build: int) -> None:
-    """Keep the totals that build number ``build`` of the table at ``path`` uses."""
-    totals.withColumn("build", F.lit(build)).write.mode("append").partitionBy("build").parquet(ledger_path(path))
+def ledger_path(path: str, what: str) -> str:
+    return f"{path.rstrip('/')}_{what}"
+
+
+def store_ledger(payments: DataFrame, path: str, build: int) -> None:
+    """Keep what build number ``build`` of the table at ``path`` takes from the ledger; the cutoffs last, as they name the build."""
+    for what, rows in (("totals", rv.payment_rollup(payments)), ("cutoffs", fc.ledger_cutoffs(payments))):
+        rows.withColumn("build", F.lit(build)).write.mode("append").parquet(ledger_path(path, what))
 
 
 def build_revenue_mart(spark: SparkSession, source_dir: str, path: str, booked_before: dt.date | None = None) -> None:
@@ -128,7 +136,7 @@ def build_revenue_mart(spark: SparkSession, source_dir: str, path: str, booked_b
     if booked_before is not None:
         src = src.replaced(payments=src.payments.where(F.col("end_date") < F.lit(booked_before)))
     marts.append_revenue_mart(revenue_mart_of(src), path)
-    store_ledger_totals(rv.payment_rollup(src.payments), path, 0)
+    store_ledger(src.payments, path, 0)
 
 
 def first_changed_month(totals: DataFrame, before: DataFrame) -> dt.date | None:
@@ -139,23 +147,31 @@ def first_changed_month(totals: DataFrame, before: DataFrame) -> dt.date | None:
     return changed.agg(F.min("month")).first()[0]
 
 
+def first_month_after_moved_cutoff(now: Row, before: Row) -> dt.date | None:
+    """The month of the first day that lies after only one of a cutoff's two dates."""
+    moved = [min(filter(None, (new, old))) for new, old in zip(now, before) if new != old]
+    return (min(moved) + dt.timedelta(days=1)).replace(day=1) if moved else None
+
+
 def restate_revenue_mart(spark: SparkSession, source_dir: str, path: str,
                          from_month: str | dt.date | None = None) -> str | None:
     """Rewrite the revenue mart partitions from ``from_month`` onward; by
-    default from the first month that new ledger lines touch. The cutoff and
+    default from the first month that ledger changes touch. The cutoffs and
     last rates move when payments arrive, so every later month is rewritten
     too. Returns the first month rewritten, or None if nothing changed."""
     src = load_sources(spark, source_dir)
-    totals = rv.payment_rollup(src.payments)
-    kept = spark.read.parquet(ledger_path(path))
-    build = kept.agg(F.max("build")).first()[0]
+    builds = spark.read.schema(LEDGER_CUTOFFS).parquet(ledger_path(path, "cutoffs"))
+    *before, build = builds.orderBy(F.desc("build")).first()
     if from_month is None:
-        from_month = first_changed_month(totals, kept.where(F.col("build") == build).drop("build"))
+        kept = spark.read.schema(LEDGER_TOTALS).parquet(ledger_path(path, "totals")).where(F.col("build") == build).drop("build")
+        months = (first_changed_month(rv.payment_rollup(src.payments), kept),
+                  first_month_after_moved_cutoff(fc.ledger_cutoffs(src.payments).first(), before))
+        from_month = min(filter(None, months), default=None)
         if from_month is None:
             return None
     start = str(from_month)
     marts.replace_revenue_months(revenue_mart_of(src), path, start)
-    store_ledger_totals(totals, path, build + 1)
+    store_ledger(src.payments, path, build + 1)
     return start
 
 

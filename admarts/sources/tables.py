@@ -1,20 +1,25 @@
 """Reading the seven source tables with their declared schemas.
 
 A table is stored as Parquet under ``<source_dir>/<name>.parquet`` (a single
-file or a directory of part files). Before reading, the file schema is checked
-against the declared one: a missing column or a column stored with another
+file or a directory of part files). Before reading, the schema of every file is
+checked against the declared one: a missing column or a column stored with another
 type raises :class:`SchemaMismatch` instead of silently producing NULLs.
 Extra stored columns are allowed and pruned away by the scan.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from admarts import schemas
 
 
+FOOTERS_AT_A_TIME = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
@@ -39,6 +44,14 @@ def check_schema(stored: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Check each file of a table by its footer, several at a time. A folder without files is an empty table."""
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
+        for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(schema, declared, file)
+
+
 def read_table(
     spark: SparkSession, source_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -48,14 +61,14 @@ def read_table(
     version = _version(spark, path)
     key = (path, version, declared.json())
     if version is None or key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, path)
+        check_files(spark, path, declared)
         if version is not None:
             _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
 # Tables already checked, by path, file version and declared schema. Reading
-# a stored schema runs a small Spark job, so a table is checked again only
+# stored schemas runs small Spark jobs, so a table is checked again only
 # after its files change.
 _CHECKED: set[tuple] = set()
 

@@ -1,7 +1,12 @@
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from admarts.plans import storage as jobs
-from admarts.sources import marts
+from admarts.sources import marts, read_table
+from admarts.sources.tables import SchemaMismatch
 from tests.conftest import TABLES, data_dir
 from tests.oracle import spark_rows
 
@@ -70,6 +75,53 @@ def test_restate_follows_late_payments(spark, scratch):
     assert rows[0] == rows[1]
 
 
+def assert_same_mart(spark, path, folder, scratch):
+    """The table at ``path`` holds what a new build from ``folder`` gives."""
+    whole = os.path.join(scratch, "whole")
+    jobs.build_revenue_mart(spark, folder, whole)
+    columns = ["id", "date", "model2", "gross", "gross_ff", "revenue_ff", "cpm", "q"]
+    rows = [sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in spark_rows(marts.read_revenue_mart(spark, p).select(columns))), key=str)
+            for p in (path, whole)]
+    assert rows[0] == rows[1]
+
+
+def test_restate_follows_moved_booking_dates(spark, scratch):
+    """The amounts stay, but an old month's lines turn out to be booked last, so the forecast starts earlier."""
+    ledger = spark.read.parquet(os.path.join(data_dir("sf0.001"), "payment.parquet"))
+    late = ledger.withColumn("end_date", F.when(F.col("month_end") == "2024-06-30", F.lit("2025-02-01").cast("date")).otherwise(F.col("end_date")))
+    before, after = folder_with(spark, scratch, "before"), folder_with(spark, scratch, "after", payment=late)
+    path = os.path.join(scratch, "com")
+    jobs.build_revenue_mart(spark, before, path)
+    assert jobs.restate_revenue_mart(spark, after, path) == "2024-07-01"
+    assert jobs.restate_revenue_mart(spark, after, path) is None
+    assert_same_mart(spark, path, after, scratch)
+
+
+def test_restate_starts_from_an_empty_ledger(spark, scratch):
+    """All lines are booked in one month, so the build before it has none."""
+    ledger = spark.read.parquet(os.path.join(data_dir("sf0.001"), "payment.parquet"))
+    folder = folder_with(spark, scratch, "once", payment=ledger.withColumn("end_date", F.lit("2024-11-25").cast("date")))
+    path = os.path.join(scratch, "com")
+    jobs.build_revenue_mart(spark, folder, path, dt.date(2024, 11, 1))
+    assert marts.read_revenue_mart(spark, path).where("gross IS NOT NULL").count() == 0
+    assert jobs.restate_revenue_mart(spark, folder, path) == "2024-01-01"
+    assert_same_mart(spark, path, folder, scratch)
+
+
+def test_a_bad_file_is_refused_wherever_it_stands(spark, scratch):
+    rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "requests_report.parquet"))
+    for name in ("a", "m", "z"):
+        folder = os.path.join(scratch, name)
+        table = os.path.join(folder, "requests_report.parquet")
+        rows.repartition(3).write.parquet(table)
+        assert read_table(spark, folder, "requests_report").count() == rows.count()
+        rows.drop("requests").coalesce(1).write.parquet(os.path.join(folder, "more"))
+        bad = next(f for f in os.listdir(os.path.join(folder, "more")) if f.endswith(".parquet"))
+        os.link(os.path.join(folder, "more", bad), os.path.join(table, f"{name}.parquet"))
+        with pytest.raises(SchemaMismatch, match="missing column requests"):
+            read_table(spark, folder, "requests_report")
+
+
 def test_restate_job_rewrites_months(spark, monkeypatch):
     """The latest bookings turn forecasts into actuals, so the job has months to rewrite."""
     restate, months = jobs.restate_revenue_mart, []
