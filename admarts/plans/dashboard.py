@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from admarts.functions import channel, is_paid, month_of, safe_div, sum_or_zero
 from admarts.operators import metrics as kpi
+from admarts.operators import summary
 from admarts.plans.revenue import mart_rows
 from admarts.plans.traffic import traffic_mart
+from admarts.session import fresh_location
 from admarts.sources import read_table
 
 # Default run of the dashboard slice.
@@ -224,3 +226,10 @@ r AS (
 )
 SELECT grain, period_start, model, active_users, reading_date FROM r WHERE rn = 1
 """
+
+
+def dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the daily totals for the dashboard's filters and return the table."""
+    path = fresh_location(spark, "dashboard_summary")
+    summary.store_summary(mart_rows(spark, source_dir), path)
+    return summary.read_summary(spark, path).select(*summary.COLUMNS)

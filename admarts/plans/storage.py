@@ -58,7 +58,7 @@ def touched_months(src: Sources, since: str) -> list[dt.date]:
     return sorted(r.m for r in late.collect() if r.m is not None)
 
 
-def _in_months(date_col: str, months: list[dt.date]) -> Column:
+def in_months(date_col: str, months: list[dt.date]) -> Column:
     """``date_col`` lies in one of ``months``, as range predicates that can
     be pushed into a Parquet scan."""
     if not months:
@@ -74,9 +74,9 @@ def traffic_mart_for_months(src: Sources, months: list[dt.date]) -> DataFrame:
     """Traffic mart rows of ``months`` only. Mart rows of a day depend only on
     that day's source rows and audience, so the sources are restricted first."""
     restricted = src.replaced(
-        requests=src.requests.where(_in_months("date", months)),
-        impressions=src.impressions.where(_in_months("date", months)),
-        audience=src.audience.where(_in_months("server_received_date", months)),
+        requests=src.requests.where(in_months("date", months)),
+        impressions=src.impressions.where(in_months("date", months)),
+        audience=src.audience.where(in_months("server_received_date", months)),
     )
     return traffic_mart_of(restricted)
 
@@ -105,7 +105,7 @@ def traffic_mart_refresh(spark: SparkSession, source_dir: str, since: str = REFR
     path = fresh_location(spark, "aggregated_report")
     build_traffic_mart(spark, source_dir, path)
     months = refresh_traffic_mart(spark, source_dir, path, since)
-    return marts.read_traffic_mart(spark, path).where(_in_months("date1", months))
+    return marts.read_traffic_mart(spark, path).where(in_months("date1", months))
 
 
 def revenue_mart_of(src: Sources) -> DataFrame:

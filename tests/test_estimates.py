@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from admarts.plans import estimates as jobs
 from tests.conftest import data_dir
@@ -95,18 +96,18 @@ def test_sample_sizes_rows_and_seed(spark, scale):
 
 
 def test_sample_is_uniform_and_keeps_repeats(spark):
-    # 60 rows made up for the test in one stratum; the row with id 0 occurs 3 times
+    # 60 rows made up for the test in each of 120 strata; the row with id 0 occurs 3 times. One more stratum is small.
     from admarts.operators.sampling import stratified_sample
 
-    rows = [(0, "s")] * 3 + [(i, "s") for i in range(1, 58)] + [(100 + i, "t") for i in range(4)]
-    table = spark.createDataFrame(rows, "id long, stratum string").repartition(3)
-    hits = Counter()
     draws = 120
-    for seed in range(draws):
-        got = [r.id for r in stratified_sample(table, ["stratum"], 5, seed).collect()]
-        assert len(got) == 5 + 4
-        assert sorted(i for i in got if i >= 100) == [100, 101, 102, 103]
-        hits.update(i for i in got if i < 100)
+    rows = [(i, f"s{d}") for d in range(draws) for i in (0, 0, *range(58))] + [(100 + i, "t") for i in range(4)]
+    table = spark.createDataFrame(rows, "id long, stratum string")
+    got = sorted(stratified_sample(table.repartition(3), ["stratum"], 5, 1).collect())
+    # the same rows stored otherwise give the same sample
+    assert got == sorted(stratified_sample(table.orderBy(F.desc("id")).repartition(7), ["stratum"], 5, 1).collect())
+    sizes = Counter(r.stratum for r in got)
+    assert sizes.pop("t") == 4 and set(sizes.values()) == {5} and len(sizes) == draws
+    hits = Counter(r.id for r in got)
     # each of the 60 candidates is drawn with chance 5/60, 10 times in 120 draws;
     # the three copies of id 0 together about 30 times
     singles = [hits[i] for i in range(1, 58)]
