@@ -10,7 +10,7 @@ smaller table. The sums equal those over the rows of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admarts.functions import or_no_data, paid_flag, platform_share, safe_div
@@ -48,19 +48,27 @@ def cutoffs(lines: DataFrame) -> DataFrame:
     return lines.groupBy("ledger").agg(*fc.cutoff_columns())
 
 
+def campaign_totals(cells: DataFrame) -> DataFrame:
+    """Billable units per campaign, billing format and month, as :func:`revenue.campaign_units` counts them."""
+    return cells.where(F.col("adv_format_com").isNotNull()).groupBy(*rv.CAMPAIGN_MONTH).agg(F.sum("campaign_units").alias("count_imp"))
+
+
 def paid_cells(cells: DataFrame, lines: DataFrame, ledgers: int = 1) -> DataFrame:
     """Every cell once for each ledger, with the cutoffs and the actual money of :func:`revenue.allocate_payments`."""
-    divisor = cells.where(F.col("adv_format_com").isNotNull()).groupBy(*rv.CAMPAIGN_MONTH).agg(F.sum("campaign_units").alias("count_imp"))
     totals = rv.payment_rollup(lines, "ledger").select(
         "ledger", F.col("id_im").alias("campaign"), F.col("number1").alias("adv_format_com"), F.col("month").alias("datem"),
         *(F.col(c).cast("double").alias(c) for c in ("gross_revenue", "gross_rk", "selleru")))
     every = F.explode(F.array(*[F.lit(k) for k in range(ledgers)])).alias("ledger")
     rows = cells.select("*", every).withColumns({"campaign": F.col("flight_id").cast("string"), "comm": platform_share("format")})
-    rows = rows.join(totals, ["ledger", "campaign", "adv_format_com", "datem"], "left").join(divisor, rv.CAMPAIGN_MONTH, "left")
-    rows = rows.join(F.broadcast(cutoffs(lines)), "ledger", "left")  # one row for each ledger
+    rows = rows.join(totals, ["ledger", "campaign", "adv_format_com", "datem"], "left").join(campaign_totals(cells), rv.CAMPAIGN_MONTH, "left")
+
+    def cutoff(name: str) -> Column:
+        """Of the cell's own ledger; NULL if that has no lines."""
+        return F.coalesce(*(F.when(F.col("ledger") == k, cutoffs(lines).where(F.col("ledger") == k).select(name).scalar()) for k in range(ledgers)))
+
     u = F.col("units")
     gross = safe_div("gross_rk", "count_imp") * u
-    return rows.withColumns({
+    return rows.withColumns({name: cutoff(name) for name in ("paid_cutoff", "forecast_cutoff")}).withColumns({
         "gross": gross,
         "revenue": safe_div(F.col("gross_revenue") * F.col("comm"), "count_imp") * u,
         "to_seller": safe_div("selleru", "count_imp") * u,
@@ -73,6 +81,16 @@ def month_sums(paid: DataFrame) -> DataFrame:
     return fc.rate_cells(paid.withColumn("impressions", F.col("units")), "ledger")
 
 
+def revenue_rows(cells: DataFrame, impressions: DataFrame, measures: DataFrame, devices: DataFrame, formats: DataFrame,
+                 payments: DataFrame, **options) -> DataFrame:
+    """The rows of :func:`forecast.revenue_rows`, with campaign totals and all
+    rates taken from ``cells``. If those are stored, the delivery is read just once more."""
+    units = conform_formats(rv.billable_units(impressions, measures), formats).join(campaign_totals(cells), rv.CAMPAIGN_MONTH, "left")
+    rows = rv.allocate_payments(units, rv.payment_rollup(payments), rv.paid_cutoff(payments))
+    sums = month_sums(paid_cells(cells, one_ledger(payments))).drop("ledger")
+    return fc.price_rows(fc.with_devices(rows, devices), sums, payments, **options)
+
+
 def with_money(cells: DataFrame, lines: DataFrame, ledgers: int = 1) -> DataFrame:
     """Cells with gross_ff and revenue_ff: actual money, or the forecast after the ledger's cutoff."""
     paid = paid_cells(cells, lines, ledgers)

@@ -164,7 +164,12 @@ def revenue_rows(
     """Every revenue mart column per delivery row (after device fan-out),
     plus ``flight_id`` as BIGINT and ``adv_format_com``."""
     rows = with_devices(revenue_actuals(impressions, measures, formats, payments), devices)
-    cells = rate_cells(rows)
+    return price_rows(rows, rate_cells(rows), payments, seller_share_by_measure, gate_seller_forecast)
+
+
+def price_rows(rows: DataFrame, cells: DataFrame, payments: DataFrame, seller_share_by_measure: bool = False,
+               gate_seller_forecast: bool = False) -> DataFrame:
+    """Attach the rates that follow from ``cells`` (see :func:`rate_cells`), and the forecasts."""
     rates = monthly_rates(cells, seller_share_by_measure)
     last = last_known_rates(cells, rates)
     rows = null_safe_join(rows, rates, RATE_GROUP)

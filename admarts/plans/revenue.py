@@ -12,6 +12,8 @@ from admarts.functions import is_paid, month_of, safe_div
 from admarts.operators import cells
 from admarts.operators import forecast as fc
 from admarts.operators import revenue as rv
+from admarts.operators.dimensions import conform_formats
+from admarts.session import fresh_location
 from admarts.sources import Sources, load_sources, read_table
 
 
@@ -23,8 +25,17 @@ def actual_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_rows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Delivery rows after the device lookup with every mart column."""
-    src = load_sources(spark, source_dir)
-    return fc.revenue_rows(src.impressions, src.measures, src.devices, src.formats, src.payments, **options)
+    return mart_rows_of(load_sources(spark, source_dir), **options)
+
+
+def mart_rows_of(src: Sources, **options) -> DataFrame:
+    """The mart's rows from given tables. The daily totals behind all prices are
+    written to the shared folder first, so the delivery is scanned twice in all."""
+    totals = delivery_cells(src)
+    path = fresh_location(totals.sparkSession, "delivery_cells")
+    totals.write.parquet(path)
+    totals = totals.sparkSession.read.schema(totals.schema).parquet(path)
+    return cells.revenue_rows(totals, src.impressions, src.measures, src.devices, src.formats, src.payments, **options)
 
 
 def with_units(rows: DataFrame) -> DataFrame:
@@ -83,8 +94,6 @@ def campaign_month_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billable units per campaign, billing format and month: the divisor
     that spreads payments."""
     src = load_sources(spark, source_dir)
-    from admarts.operators.dimensions import conform_formats
-
     units = conform_formats(rv.billable_units(src.impressions, src.measures), src.formats)
     return rv.campaign_units(units).select(
         "flight_id", "adv_format_com", F.col("datem").alias("month"),
@@ -125,12 +134,11 @@ def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger totals that meet no delivery row, with the reason."""
     src = load_sources(spark, source_dir)
     rollup = rv.payment_rollup(src.payments)
-    actual = rv.revenue_actuals(src.impressions, src.measures, src.formats, src.payments)
-    reached = actual.select(
+    reached = conform_formats(src.impressions, src.formats).select(
         F.col("flight_id").cast("string").alias("id_im"),
         F.col("adv_format_com").alias("number1"),
-        F.col("datem").alias("month"),
-    )
+        month_of("date").alias("month"),
+    ).distinct()
     known = src.impressions.select(F.col("flight_id").cast("string").alias("id_im")).distinct()
     orphans = rollup.join(reached, ["id_im", "number1", "month"], "left_anti")
     flagged = orphans.join(known.withColumn("_known", F.lit(True)), "id_im", "left")

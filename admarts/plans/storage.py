@@ -28,6 +28,7 @@ from admarts.functions import month_of
 from admarts.operators import forecast as fc
 from admarts.operators import revenue as rv
 from admarts.operators import traffic as tr
+from admarts.plans.revenue import mart_rows_of
 from admarts.session import fresh_location
 from admarts.sources import Sources, load_sources
 from admarts.sources import marts
@@ -109,9 +110,7 @@ def traffic_mart_refresh(spark: SparkSession, source_dir: str, since: str = REFR
 
 
 def revenue_mart_of(src: Sources) -> DataFrame:
-    return fc.revenue_mart_columns(
-        fc.revenue_rows(src.impressions, src.measures, src.devices, src.formats, src.payments)
-    )
+    return fc.revenue_mart_columns(mart_rows_of(src))
 
 
 # What the table's builds used: totals per campaign, format and service month, and one row of cutoffs.

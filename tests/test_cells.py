@@ -12,6 +12,7 @@ from admarts.plans import revenue as jobs
 from admarts.sources import load_sources
 from tests import cases
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 
 def money_by(rows, *keys):
@@ -29,10 +30,28 @@ def alike(got, want):
 def test_cells_add_up_to_the_rows(spark, scale):
     src = load_sources(spark, data_dir(scale))
     got = cells.with_money(jobs.delivery_cells(src), cells.one_ledger(src.payments))
-    want = jobs.mart_rows(spark, data_dir(scale))
+    want = fc.revenue_rows(src.impressions, src.measures, src.devices, src.formats, src.payments)
     alike(money_by(got, "datem", "format"), money_by(want, "datem", "format"))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("options", [{}, {"seller_share_by_measure": True, "gate_seller_forecast": True}])
+def test_rows_priced_by_cells_equal_rows_priced_by_rows(spark, scale, options):
+    src = load_sources(spark, data_dir(scale))
+    columns = ["id", "date", "model2", "measure", "impressions", "count_imp", "paying_impressions", "impressions_by_format", "q", "coef_paying_impressions_last",
+               "s", "sel", "av", "pct_seller", "coef_paying_impressions", "cpm", "pct_seller_last", "gross_ff", "revenue_ff", "developers_ff", "to_seller_ff"]
+    got, want = (sorted(map(tuple, rows.select(columns).collect()), key=lambda r: [(v is not None, v or 0) if k != 2 and k != 3 else (True, v or "") for k, v in enumerate(r[:6])])
+                 for rows in (jobs.mart_rows_of(src, **options),
+                              fc.revenue_rows(src.impressions, src.measures, src.devices, src.formats, src.payments, **options)))
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, want):
+        assert g[:10] == w[:10] and all((a is None) == (b is None) and (a is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)) for a, b in zip(g[10:], w[10:])), (g, w)
+
+
+def test_the_mart_scans_the_delivery_once_after_its_totals(spark):
+    assert plan_text(jobs.revenue_mart(spark, data_dir("sf0.001"))).count("impressions_report.parquet]") == 1
+
+
 @pytest.mark.parametrize("scale,since", [("sf0.01", "2024-10-29"), ("odd", "2024-06-25"), ("sf0.001", "2023-01-01"), ("sf0.001", "2030-01-01")])
 def test_impact_equals_two_builds(spark, scale, since):
     src = load_sources(spark, data_dir(scale))

@@ -3,6 +3,7 @@ import pytest
 from admarts import schemas
 from admarts.operators import forecast
 from admarts.plans import revenue as jobs
+from admarts.sources import load_sources
 from tests import cases
 from tests.conftest import data_dir
 from tests.oracle import assert_same_bag
@@ -63,3 +64,16 @@ def test_balanced_forecast_splits_turnover(spark, scale):
     # the corrections change values, not rows
     plain = jobs.revenue_forecast_rows(spark, d)
     assert plain.count() == rows.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_orphan_payments_meet_no_delivery(spark, scale):
+    """Ledger totals without delivery of their campaign, format and month, found by plain sets."""
+    src = load_sources(spark, data_dir(scale))
+    codes = {(r.pad_id, r.block_id): r.adv_format_com for r in src.formats.collect()}
+    delivered = {(str(r.flight_id), codes.get((r.pad_id, r.block_id)), r.date.replace(day=1)) for r in src.impressions.select("flight_id", "pad_id", "block_id", "date").distinct().collect()}
+    campaigns = {key[0] for key in delivered}
+    lines = {(r.id_im, r.number1, r.period1.replace(day=1)) for r in src.payments.collect()}
+    want = {(*key, "no_delivery_for_key" if key[0] in campaigns else "unknown_campaign") for key in lines - delivered}
+    got = jobs.orphan_payments(spark, data_dir(scale)).select("id_im", "number1", "month", "reason").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
