@@ -23,12 +23,14 @@ CELL = ["flight_id", "adv_format_com", "datem", "measure", "format", "date", "pa
 
 def delivery_cells(impressions: DataFrame, measures: DataFrame, devices: DataFrame, formats: DataFrame) -> DataFrame:
     """Units per cell: ``campaign_units`` over the delivery rows, the divisor
-    of payments; ``units`` with rows repeated for device names filed twice."""
+    of payments; ``units`` with rows repeated for device names filed twice;
+    ``rows_without_units`` counts rows whose units are NULL."""
     copies = devices.groupBy("eid2").agg(F.count(F.lit(1)).alias("copies"))
     rows = conform_formats(rv.billable_units(impressions, measures), formats).join(copies, "eid2", "left")
     return rows.withColumns({"format": or_no_data("adv_format1"), "paid_source": paid_flag("income_source")}).groupBy(*CELL).agg(
         F.sum("impressions").alias("campaign_units"),
         F.sum(F.col("impressions") * F.coalesce("copies", F.lit(1))).alias("units"),
+        F.count_if(F.col("impressions").isNull()).alias("rows_without_units"),
     )
 
 

@@ -12,6 +12,7 @@ from admarts.functions import is_paid, month_of, safe_div
 from admarts.operators import cells
 from admarts.operators import forecast as fc
 from admarts.operators import revenue as rv
+from admarts.operators import self_promo
 from admarts.operators.dimensions import conform_formats
 from admarts.session import fresh_location
 from admarts.sources import Sources, load_sources, read_table
@@ -30,12 +31,8 @@ def mart_rows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 def mart_rows_of(src: Sources, **options) -> DataFrame:
     """The mart's rows from given tables. The daily totals behind all prices are
-    written to the shared folder first, so the delivery is scanned twice in all."""
-    totals = delivery_cells(src)
-    path = fresh_location(totals.sparkSession, "delivery_cells")
-    totals.write.parquet(path)
-    totals = totals.sparkSession.read.schema(totals.schema).parquet(path)
-    return cells.revenue_rows(totals, src.impressions, src.measures, src.devices, src.formats, src.payments, **options)
+    stored first, so the delivery is scanned twice in all."""
+    return cells.revenue_rows(stored_cells(src), src.impressions, src.measures, src.devices, src.formats, src.payments, **options)
 
 
 def with_units(rows: DataFrame) -> DataFrame:
@@ -195,6 +192,14 @@ def delivery_cells(src: Sources) -> DataFrame:
     return cells.delivery_cells(src.impressions, src.measures, src.devices, src.formats)
 
 
+def stored_cells(src: Sources) -> DataFrame:
+    """The daily totals, written to the shared folder and read back."""
+    totals = delivery_cells(src)
+    path = fresh_location(totals.sparkSession, "delivery_cells")
+    totals.write.parquet(path)
+    return totals.sparkSession.read.schema(totals.schema).parquet(path)
+
+
 def ledger_restatement_impact(spark: SparkSession, source_dir: str, since: str = BOOKED_SINCE) -> DataFrame:
     """Months that newly booked ledger lines reopen, and their money before and after."""
     src = load_sources(spark, source_dir)
@@ -207,6 +212,12 @@ def turnover_bridge_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.turnover_bridge(cells.with_money(delivery_cells(src), cells.one_ledger(src.payments)))
 
 
+def self_promo_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What self-promotion would have cost, at the prices known on each delivery day."""
+    src = load_sources(spark, source_dir)
+    return self_promo.self_promo_charges(stored_cells(src), src.payments)
+
+
 # The cutoffs as a SQL statement.
 LEDGER_CUTOFFS_SQL = """
 SELECT (SELECT max(month_end) FROM payment) AS paid_cutoff,
