@@ -4,6 +4,9 @@ A model holds the log frequency of known words in each language. A word the
 model doesn't know is scored by its character 4-grams; if none of those is
 known, by its 3-grams, and so on down to single letters. A text's language is
 the one under which its words are likeliest.
+
+Repeated rows each get their own result, and count as often as they occur in
+training. An empty table gives an empty result, or a model that knows nothing.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from admarts.llm.batches import Words, WordMemo, mix, offsets_of, slices, spread, sum_by_row
+from admarts.llm.batches import Words, WordMemo, mix, offsets_of, slices, spread, sum_by_row, text_hash
 
 TRAINING_DOCUMENTS = 20_000
-KNOWN_WORDS = 100_000
-LONGEST_GRAM = 4
+WORD = 0
+LEVELS = (WORD, 4, 3, 2, 1)  # words, then n-grams by their length
+# Words, and n-grams of each length, are known by hashes of this many values.
+SLOTS = 1 << 22
 UNDETERMINED = "und"
 
 
@@ -45,31 +50,32 @@ def gram_hashes(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.repeat(np.arange(len(words)), lengths)
 
 
+def parts(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of all n-grams of the words, or with WORD those of the words themselves, and the word each belongs to."""
+    hashes, owner = (text_hash(words), np.arange(len(words))) if n == WORD else gram_hashes(words, n)
+    return (hashes % np.uint64(SLOTS)).astype(np.int64), owner
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language: of words, and by length of character n-grams, longest first."""
+    """Log frequencies by language of words and then of n-grams, longest first: for each level its slots in use and their scores."""
 
     languages: list[str]
     prior: np.ndarray
-    words: pa.Array
-    word_scores: np.ndarray
-    grams: list[tuple[int, np.ndarray, np.ndarray]]
+    levels: list[tuple[int, np.ndarray, np.ndarray]]
 
     def score(self, words: pa.Array) -> np.ndarray:
         """A row for each word: its log frequency in each language, then whether it has a letter."""
         plain = letters_only(words)
-        found = pc.fill_null(pc.index_in(plain, value_set=self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
         out = np.zeros((len(words), len(self.languages) + 1))
         out[:, -1] = pc.binary_length(plain).to_numpy(zero_copy_only=False) > 0
-        known = found >= 0
-        out[known, :-1] = self.word_scores[found[known]]
-        left = np.flatnonzero(~known & (out[:, -1] > 0))
-        for n, hashes, scores in self.grams:
-            if not len(left) or not len(hashes):
+        left = np.flatnonzero(out[:, -1])
+        for n, slots, scores in self.levels:
+            if not len(left) or not len(slots):
                 continue
-            grams, owner = gram_hashes(plain.take(pa.array(left)), n)
-            at = np.minimum(np.searchsorted(hashes, grams), len(hashes) - 1)
-            hit = hashes[at] == grams
+            found, owner = parts(plain.take(pa.array(left)), n)
+            at = np.minimum(np.searchsorted(slots, found), len(slots) - 1)
+            hit = slots[at] == found
             many = np.bincount(owner[hit], minlength=len(left))
             for k in range(len(self.languages)):
                 total = np.bincount(owner[hit], scores[at[hit], k], minlength=len(left))
@@ -81,14 +87,14 @@ class LanguageModel:
 def log_share(counts: np.ndarray) -> np.ndarray:
     """Log frequencies in each column; what never occurred there counts as a tenth."""
     counts = counts + 0.1
-    return np.log(counts / counts.sum(axis=0))
+    return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
-def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, known_words: int = KNOWN_WORDS) -> LanguageModel:
+def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learns from about ``documents`` of the rows with a text and a lang, chosen by a hash of doc_id.
 
-    Keeps the ``known_words`` most frequent pairs of word and language. Both
-    limits bound the model; the rows scored with it are not limited.
+    That limit bounds the rows learned from, not those scored. Every word of
+    the chosen rows counts; ``SLOTS`` bounds the size of the model.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     share = min(1.0, documents / max(1, labelled.count()))
@@ -98,26 +104,34 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, known_words:
         for batch in slices(batches):
             words = Words(batch.column(0))
             langs = batch.column(1).dictionary_encode()
-            kinds = len(langs.dictionary)
-            keys, n = np.unique(np.repeat(langs.indices.to_numpy(), np.diff(words.offsets)) + words.codes.astype(np.int64) * kinds, return_counts=True)
-            plain = letters_only(words.distinct).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([plain.take(pa.array(keys // kinds)), langs.dictionary.take(pa.array(keys % kinds)), pa.array(n)], ["word", "lang", "n"])
+            kinds, rows = len(langs.dictionary), np.diff(words.offsets)
+            times = np.bincount(np.repeat(langs.indices.to_numpy(), rows) + words.codes.astype(np.int64) * kinds, minlength=len(words.distinct) * kinds).reshape(-1, kinds)
+            plain = letters_only(words.distinct)
+            lettered = np.flatnonzero(pc.binary_length(plain).to_numpy(zero_copy_only=False))
+            plain, times = plain.take(pa.array(lettered)), times[lettered]
+            for n in LEVELS:
+                found, owner = parts(plain, n)
+                slots, code = np.unique(found, return_inverse=True)
+                for k, lang in enumerate(langs.dictionary.to_pylist()):
+                    total = np.bincount(code, times[owner, k], minlength=len(slots)).astype(np.int64)
+                    used = np.flatnonzero(total)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), n, np.int32)), pa.array(slots[used].astype(np.int32)),
+                                                      pa.array([lang] * len(used), pa.string()), pa.array(total[used])], ["level", "slot", "lang", "n"])
 
-    counts = chosen.select("text", "lang").mapInArrow(count, "word string, lang string, n long").where("word != ''")
-    top = counts.groupBy("word", "lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word", "lang").limit(known_words).toArrow().to_pandas()
     prior = {row["lang"]: row["n"] for row in chosen.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(prior)
-    table = top.pivot(index="word", columns="lang", values="n").reindex(columns=languages).fillna(0.0) if len(top) else top
-    words = pa.array(table.index if len(top) else [], pa.large_string())
-    frequency = table.to_numpy(np.float64) if len(top) else np.zeros((0, len(languages)))
-    grams = []
-    for n in range(LONGEST_GRAM, 0, -1):
-        hashes, owner = gram_hashes(words, n) if len(words) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        distinct, code = np.unique(hashes, return_inverse=True)
-        by_gram = np.stack([np.bincount(code, frequency[owner, k], minlength=len(distinct)) for k in range(len(languages))], axis=1) if languages else np.zeros((0, 0))
-        grams.append((n, distinct, log_share(by_gram)))
+    counts = chosen.select("text", "lang").mapInArrow(count, "level int, slot int, lang string, n long")
+    counts = counts.groupBy("level", "slot", "lang").agg(F.sum("n").alias("n")).toArrow()
+    level, slot, times = (counts[c].to_numpy() for c in ("level", "slot", "n"))
+    lang = pc.index_in(counts["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
+    levels = []
+    for n in LEVELS:
+        own = level == n
+        slots, code = np.unique(slot[own], return_inverse=True)
+        table = np.bincount(code * len(languages) + lang[own], times[own], minlength=len(slots) * len(languages)).reshape(len(slots), len(languages))
+        levels.append((n, slots, log_share(table)))
     total = np.array([prior[x] for x in languages], np.float64)
-    return LanguageModel(languages, np.log(total / total.sum()) if languages else total, words, log_share(frequency), grams)
+    return LanguageModel(languages, np.log(total / total.sum()) if languages else total, levels)
 
 
 def identify(docs: DataFrame, model: LanguageModel, *keep: Column) -> DataFrame:
