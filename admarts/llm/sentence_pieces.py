@@ -9,7 +9,9 @@ Such paths can be searched in parallel. A text over ``CHUNK`` characters is cut
 into chunks, each handled on its own:
 
 1. a chunk gives a matrix: the best weight from each piece that may reach over
-   its beginning to each piece that may reach over its end;
+   its beginning to each piece that may reach over its end. No piece spans the
+   start of a word, so the matrix is the product of two small ones, up to the
+   first start of a word and from the last one;
 2. the matrices of a text are multiplied, with maximum for plus and plus for
    times. That product is associative, and tells the piece at each boundary;
 3. each chunk is traced back between its two known pieces.
@@ -36,7 +38,7 @@ from admarts.llm.tokens import MARK, tokenizer_file
 
 SPACE = "▁"
 CHUNK = 50_000
-REACH = 16  # characters of the longest piece
+REACH = 16  # characters of the longest piece; a model with longer ones is refused
 NONE = -np.inf
 
 
@@ -50,6 +52,13 @@ class PieceModel:
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(len(self.pieces)) if model.is_byte(i)}
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i] and not model.is_byte(i)}
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
+        if max(map(len, self.ids), default=0) > REACH:
+            raise ValueError(f"{path} has pieces of more than {REACH} characters")
+        by_start: dict[str, set[int]] = {}
+        for p in self.ids:
+            if len(p) > 2:
+                by_start.setdefault(p[:3], {1, 2}).add(len(p))
+        self.lengths = {start: sorted(lengths, reverse=True) for start, lengths in by_start.items()}  # of pieces that begin so
         self.spelled = [p.encode() for p in self.pieces]
         for byte, i in self.bytes.items():
             self.spelled[i] = bytes([byte])
@@ -76,7 +85,7 @@ class PieceModel:
 
     def starting(self, text: str, at: int) -> list[str]:
         """The pieces that begin at a position; a character without a piece is one."""
-        return [p for n in range(1, min(REACH, len(text) - at) + 1) if (p := text[at : at + n]) in self.ids or n == 1]
+        return [p for n in reversed(self.lengths.get(text[at : at + 3], (2, 1))) if len(p := text[at : at + n]) == n and (n == 1 or p in self.ids)]
 
     def entries(self, text: str, begin: int) -> list[tuple[int, str]]:
         """(start, piece) of all pieces that begin before a position and reach it."""
@@ -108,11 +117,68 @@ class PieceModel:
             at, piece = at - len(piece), ending[at][piece][1]
         return path[::-1]
 
+    def word_starts(self, text: str, begin: int, end: int) -> tuple[int, int] | None:
+        """The first and the last start of a word between two positions."""
+        first, last = text.find(SPACE, begin, end), text.rfind(SPACE, begin, end)
+        while first > 0 and text[first - 1] == SPACE:
+            first = text.find(SPACE, first + 1, end)
+        while last > 0 and text[last - 1] == SPACE:
+            last = text.rfind(SPACE, begin, last)
+        return None if first < 0 else (first, last)
+
+    def transfer(self, text: str, begin: int, end: int, entries: list[tuple[int, str]], exits: list[tuple[int, str]]) -> np.ndarray:
+        """The best weight from each entry, or from the start of the text, to each exit."""
+        rows = range(max(1, len(entries)))
+        starts = self.word_starts(text, begin, end)
+        if starts:
+            first, last = starts
+            reached = functools.reduce(int.__or__, (bits for bits, _ in self.walk(text, begin, first, entries)[first].values()), int(first == 0))
+            head = np.array([[0.0 if reached >> row & 1 else NONE] for row in rows])
+            return best_through(head, self.transfer_within(text[last:], 0, end - last, [], [(i - last, p) for i, p in exits]))
+        return self.transfer_within(text, begin, end, entries, exits)
+
+    def transfer_within(self, text: str, begin: int, end: int, entries: list[tuple[int, str]], exits: list[tuple[int, str]]) -> np.ndarray:
+        ending = self.walk(text, begin, end, entries)
+        bits = [ending[i + len(p)].get(p, (0, None))[0] for i, p in exits]
+        return np.array([[0.0 if b >> row & 1 else NONE for b in bits] for row in range(max(1, len(entries)))])
+
+    def between(self, text: str, begin: int, end: int, entry: tuple[int, str] | None, leave: tuple[int, str]) -> list[int]:
+        """The ids after ``entry`` up to ``leave``, which is among them."""
+        taken = [entry] if entry else []
+        starts, ids = self.word_starts(text, begin, end), []
+        if starts:
+            first, last = starts
+            if first > begin:
+                ending = self.walk(text, begin, first, taken)
+                ids = self.to_ids(self.trace(ending, first, next(iter(ending[first])), begin))
+            ids += self.encode(pa.array([text[first:last]], pa.large_string()))[0].tolist()
+            text, begin, end, taken, leave = text[last:], 0, end - last, [], (leave[0] - last, leave[1])
+        return ids + self.to_ids(self.trace(self.walk(text, begin, end, taken), leave[0] + len(leave[1]), leave[1], begin))
+
     def to_ids(self, pieces: list[str]) -> list[int]:
         return [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
 
+    def straight(self, text: str) -> list[str] | None:
+        """The path of weight 0 if always taking the longest fitting piece leads to the end, as in most words."""
+        ids, fit, path, at, before = self.ids, self.fit, [], 0, None
+        while at < len(text):
+            for n in self.lengths.get(text[at : at + 3], (2, 1)):
+                piece = text[at : at + n]
+                if n > 1 and piece not in ids:
+                    continue
+                known = fit.get((before, piece)) if path else True
+                if known or known is None and self.fits(before, piece):
+                    break
+            else:
+                return None
+            path.append(piece)
+            at, before = at + len(piece), piece
+        return path
+
     def encode_unit(self, text: str) -> list[int]:
         """The path of weight 0 through a word, searched depth first with long pieces before short ones."""
+        if (found := self.straight(text)) is not None:
+            return self.to_ids(found)
         path, at, dead = [], 0, set()  # dead: pieces with their ends from which no path leads on
         options = [self.starting(text, 0)]
         while at < len(text):
@@ -205,21 +271,20 @@ def encode_pieces(docs: DataFrame, file: str = "piece_bpe_32k.model", folder: st
         "doc_id", "text_key", "chunk", F.least(F.lit(chunk), F.length("text") - F.col("chunk") * chunk).alias("size"),
         F.substring("text", F.greatest(F.lit(1), F.col("chunk") * chunk + 1 - REACH), F.lit(chunk + 2 * REACH) - F.when(F.col("chunk") == 0, REACH).otherwise(0)).alias("text"))
 
-    def lattice(model: PieceModel, number: int, size: int, text: str):
+    def edges(model: PieceModel, number: int, size: int, text: str):
+        """Where a chunk begins in its row's text, and the pieces that may reach over its beginning and its end."""
         begin = REACH if number else 0
-        entries = model.entries(text, begin) if number else []
         exits = model.entries(text, begin + size)
         if begin + size == len(text):  # the end of the whole text: nothing may reach over it
             exits = [(i, p) for i, p in exits if i + len(p) == len(text)]
-        return begin, entries, exits, model.walk(text, begin, begin + size, entries)
+        return begin, model.entries(text, begin) if number else [], exits
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(tokenizer_file(file, folder))
         for batch in batches:
             for key, number, size, text in zip(*(c.to_pylist() for c in batch.columns)):
-                _, entries, exits, ending = lattice(model, number, size, text)
-                bits = [ending[i + len(p)].get(p, (0, None))[0] for i, p in exits]
-                weights = [0.0 if b >> row & 1 else NONE for row in range(max(1, len(entries))) for b in bits]
+                begin, entries, exits = edges(model, number, size, text)
+                weights = model.transfer(text, begin, begin + size, entries, exits).ravel()
                 yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([number], pa.int32()), pa.array([len(exits)], pa.int32()), pa.array([weights], pa.list_(pa.float64()))],
                                                  ["text_key", "chunk", "exits", "weights"])
 
@@ -238,13 +303,29 @@ def encode_pieces(docs: DataFrame, file: str = "piece_bpe_32k.model", folder: st
         model = piece_model(tokenizer_file(file, folder))
         for batch in batches:
             for doc_id, number, size, text, entry, leave in zip(*(c.to_pylist() for c in batch.columns)):
-                begin, entries, exits, _ = lattice(model, number, size, text)
-                taken = [entries[entry]] if number else []
-                ending = model.walk(text, begin, begin + size, taken)
-                start, last = exits[leave]
-                pieces = model.trace(ending, start + len(last), last, begin)
-                covered = text[taken[0][0] + len(taken[0][1]) if taken else 0 : start + len(last)]
-                yield batch_of([doc_id], [number], [np.array(model.to_ids(pieces), np.int32)], [covered], model)
+                begin, entries, exits = edges(model, number, size, text)
+                taken, left = entries[entry] if number else None, exits[leave]
+                ids = model.between(text, begin, begin + size, taken, left)
+                covered = text[taken[0] + len(taken[1]) if taken else 0 : left[0] + len(left[1])]
+                yield batch_of([doc_id], [number], [np.array(ids, np.int32)], [covered], model)
 
     traced = parts.join(states, ["text_key", "chunk"]).select("doc_id", "chunk", "size", "text", "entry", "leave").mapInArrow(trace, schema)
     return short.union(traced)
+
+
+def decode_pieces(encoded: DataFrame, file: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
+    """doc_id and text, from the doc_id, chunk and ids that :func:`encode_pieces` gives.
+
+    Chunks may come in any order. Each doc_id must stand for one text, and NULL
+    texts come back empty. The model writes blanks as "▁", so that character comes back as a blank.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(tokenizer_file(file, folder))
+        for batch in batches:
+            texts = [model.decode(ids or []) for ids in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["doc_id", "chunk", "part"])
+
+    parts = encoded.select(F.col("doc_id").cast("long"), F.col("chunk").cast("int"), F.col("ids").cast("array<int>")).mapInArrow(spell, "doc_id long, chunk int, part string")
+    whole = F.array_join(F.array_sort(F.collect_list(F.struct("chunk", "part")))["part"], "")
+    return parts.groupBy("doc_id").agg(whole.alias("text")).withColumn("text", F.replace(F.substring("text", 2, 2**31 - 1), F.lit(SPACE), F.lit(" ")))
