@@ -246,8 +246,9 @@ def encode_pieces(docs: DataFrame, file: str = "piece_bpe_32k.model", folder: st
     A chunk's ids are those of the pieces that begin in it. round_trip tells
     that the ids decode to the text, or to the part the chunk's pieces cover.
     """
-    marked = F.regexp_replace(F.col("text").cast("string"), " ", SPACE)
-    texts = docs.select(F.col("doc_id").cast("long"), F.when(F.length("text") > 0, F.concat(F.lit(SPACE), marked)).otherwise("").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    marked = F.when(F.col("text") != "", F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))).otherwise("").alias("text")
+    is_long = F.length("text") >= chunk  # a marked text has one character more
     schema = "doc_id long, chunk int, n_tokens long, ids_crc32 long, round_trip boolean, ids array<int>"
     names = [field.split()[0] for field in schema.split(", ")]
 
@@ -263,10 +264,10 @@ def encode_pieces(docs: DataFrame, file: str = "piece_bpe_32k.model", folder: st
             ids, offsets = model.encode(batch.column(1))
             yield batch_of(batch.column(0).to_pylist(), [0] * len(batch), np.split(ids, offsets[1:-1]), batch.column(1).to_pylist(), model)
 
-    short = texts.where(F.length("text") <= chunk).mapInArrow(whole, schema)
+    short = texts.where(~is_long).select("doc_id", marked).mapInArrow(whole, schema)
 
     # A chunk's row holds REACH characters more on either side.
-    long = texts.where(F.length("text") > chunk).withColumn("text_key", F.sha2("text", 256))
+    long = texts.where(is_long).select("doc_id", marked).withColumn("text_key", F.sha2("text", 256))
     parts = long.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk).cast("int")))).select(
         "doc_id", "text_key", "chunk", F.least(F.lit(chunk), F.length("text") - F.col("chunk") * chunk).alias("size"),
         F.substring("text", F.greatest(F.lit(1), F.col("chunk") * chunk + 1 - REACH), F.lit(chunk + 2 * REACH) - F.when(F.col("chunk") == 0, REACH).otherwise(0)).alias("text"))
