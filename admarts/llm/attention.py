@@ -145,6 +145,11 @@ def log10_scores(weights: np.ndarray, base: list[np.ndarray], ids: np.ndarray, o
     return out
 
 
+def sums(values: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each of ``n`` codes."""
+    return np.stack([np.bincount(code, column, minlength=n) for column in values.T], axis=1)
+
+
 class Trainer:
     """Trains a copy of the weights by gradient steps on windows."""
 
@@ -163,7 +168,8 @@ class Trainer:
         query, key, value = asking @ part["query"], embedded @ part["key"], embedded @ part["value"]
         share = attend(part["near"], query, key, opens)
         told = share @ value + asking @ part["last"]
-        slopes = {name: np.zeros_like(rows) for name, rows in part.items() if name != "embed"}
+        slopes = {name: np.zeros_like(rows) for name, rows in part.items() if name not in ("embed", "gate1", "gate2")}
+        moved = []  # rows of ids and gates in use, and their slopes
         flat, wanted = told[real], wanted[real]
         back = np.zeros_like(flat)
         for k, digit in enumerate(digits(wanted)):
@@ -174,7 +180,8 @@ class Trainer:
             slopes[f"out{k}"] += shares.T @ gated
             inward = shares @ part[f"out{k}"]
             if k:
-                np.add.at(slopes[f"gate{k}"], before, inward * flat)
+                used, code = np.unique(before, return_inverse=True)
+                moved.append((used + _STARTS[f"gate{k}"], sums(inward * flat, code, len(used))))
                 inward = inward * part[f"gate{k}"][before]
             back += inward
         d_told = np.zeros_like(told)
@@ -188,9 +195,9 @@ class Trainer:
                                     ("value", embedded, share.transpose(0, 2, 1) @ d_told), ("last", asking, d_told)):
             slopes[name] += inputs.reshape(-1, DIM).T @ slope.reshape(-1, DIM)
             d_embed[:, -inputs.shape[1] :] += slope @ part[name].T
-        by_id = np.stack([np.bincount(code.ravel(), d_embed[:, :, d].ravel(), minlength=len(seen)) for d in range(DIM)], axis=1)
-        rows = np.concatenate([seen, *(np.arange(_SIZES[n]) + _STARTS[n] for n in slopes)])
-        slope = np.concatenate([by_id, *slopes.values()]).astype(np.float32)
+        moved.append((seen, sums(d_embed.reshape(-1, DIM), code.ravel(), len(seen))))
+        rows = np.concatenate([*(at for at, _ in moved), *(np.arange(_SIZES[n]) + _STARTS[n] for n in slopes)])
+        slope = np.concatenate([*(by_row for _, by_row in moved), *slopes.values()]).astype(np.float32)
         self.squares[rows] += (slope**2).mean(axis=1, keepdims=True)
         self.weights[rows] -= RATE * slope / np.sqrt(self.squares[rows])
         self.seen[rows] += 1
