@@ -4,8 +4,8 @@ Each micro-batch writes below ``<table>/<month>=.../batch=<id>/`` with dynamic
 partition overwrite: the batch's rows are added as new partitions, and a batch
 that is run again after a failure replaces exactly the partitions it wrote the
 first time, so its rows are never stored twice. For keyed results a batch
-holds the new values of the keys it changed; the current value of a key is
-the one from its latest batch.
+holds the totals of its own rows; the current total of a key is the sum over
+its batches.
 """
 
 from __future__ import annotations
@@ -39,13 +39,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, partition
     return spark.read.schema(stored_schema(schema, partition)).parquet(path)
 
 
-def latest_values(stored: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The value columns of each key from the latest batch holding the key."""
-    keys, values = list(keys), list(values)
-    latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-    return stored.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def in_months(col: str, months: Sequence) -> Column:
     """``col`` (a month start) is one of ``months``; pushed into the scan as
     a partition filter."""

@@ -1,22 +1,23 @@
 """Live delivery counters and the live traffic mart.
 
-Both are streaming aggregations without a watermark: a row loaded weeks after
-its date still updates that date, so the aggregation state keeps every key
-(its size is that of the result, not of the input). In update mode a
-micro-batch emits the new totals of the keys it changed; they are appended to
-a log partitioned by month and batch (:mod:`admarts.streaming.batches`), and
-the result table is then rebuilt for just the months those keys fall in and
-replaced partition by partition, so it is always current and a replayed batch
-rewrites the same rows.
+A row loaded weeks after its date still updates that date. Each micro-batch is
+summed by itself, and its totals are added to a log partitioned by month and
+batch (:mod:`admarts.streaming.batches`). The result table is then rebuilt from
+the log for just the months of those totals and replaced partition by
+partition, so it is always current and a replayed batch rewrites the same rows.
+No task has to hold or copy the totals of earlier batches: a batch costs what
+its own rows and months cost, however much came before.
 
 The traffic mart needs requests and delivery per day cell before it can
-split the blended model and match the two sides, so the stream keeps both
+split the blended model and match the two sides, so the log keeps both
 sides' cell totals; each refresh then runs the batch mart steps (audience
 split, full outer match, labels) over the cells of the touched months.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,9 +49,8 @@ def delivery_counters(impressions: DataFrame, formats: DataFrame, devices: DataF
     )
 
 
-def traffic_cells(requests: DataFrame, impressions: DataFrame, devices: DataFrame) -> DataFrame:
-    """Request totals (side ``r``) and delivery totals (side ``d``) per day
-    cell, as one aggregation over both inputs."""
+def traffic_rows(requests: DataFrame, impressions: DataFrame, devices: DataFrame) -> DataFrame:
+    """Request rows (side ``r``) and delivery rows (side ``d``) with their day cells."""
     req = tr.conformed_cells(requests, devices, ["requests"]).select(
         F.lit("r").alias(SIDE), *tr.DAY_CELL, "requests",
         F.lit(None).cast("long").alias("im_imp"), F.lit(None).cast("long").alias("clicks"),
@@ -59,9 +59,11 @@ def traffic_cells(requests: DataFrame, impressions: DataFrame, devices: DataFram
         F.lit("d").alias(SIDE), *tr.DAY_CELL, F.lit(None).cast("long").alias("requests"),
         F.col("impressions").alias("im_imp"), "clicks",
     )
-    return req.unionByName(dlv).groupBy(*CELL_KEYS).agg(
-        *[F.sum(c).alias(c) for c in CELL_VALUES]
-    )
+    return req.unionByName(dlv)
+
+
+def summed(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
 def mart_from_cells(cells: DataFrame, formats: DataFrame, audience: DataFrame) -> DataFrame:
@@ -77,13 +79,13 @@ def _months_of_batch(spark: SparkSession, log: str, schema, batch_id: int) -> li
     return sorted(r.month for r in stored.select("month").distinct().collect())
 
 
-def _start(updates: DataFrame, log: str, checkpoint: str, refresh, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+def _start(stream: DataFrame, totals: Callable[[DataFrame], DataFrame], log: str, checkpoint: str, refresh,
+           available_now: bool, processing_time: str | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch.withColumn("month", month_of("date")), log, batch_id)
+        batches.write_batch(totals(batch).withColumn("month", month_of("date")), log, batch_id)
         refresh(batch.sparkSession, batch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -98,16 +100,19 @@ def start_delivery_counters(spark: SparkSession, impressions_landing: str, forma
     """Keep ``table`` (partitioned by month) equal to the delivery counters
     of every delivery row that has arrived at ``impressions_landing``."""
     stream = file_stream(spark, impressions_landing, schemas.IMPRESSIONS_REPORT, max_files)
-    updates = delivery_counters(stream, formats, devices)
-    log_schema = updates.schema
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return delivery_counters(rows, formats, devices)
+
+    log_schema = totals(stream).schema
 
     def refresh(session: SparkSession, batch_id: int) -> None:
         months = _months_of_batch(session, log, log_schema, batch_id)
         stored = batches.read_batches(session, log, log_schema).where(batches.in_months("month", months))
-        current = batches.latest_values(stored, COUNTER_KEYS, COUNTER_VALUES)
+        current = summed(stored, COUNTER_KEYS, COUNTER_VALUES)
         marts.replace_months(current.withColumn("month", month_of("date")), table, "month")
 
-    return _start(updates, log, checkpoint, refresh, available_now, processing_time)
+    return _start(stream, totals, log, checkpoint, refresh, available_now, processing_time)
 
 
 def read_delivery_counters(spark: SparkSession, table: str) -> DataFrame:
@@ -123,13 +128,17 @@ def start_traffic_mart(spark: SparkSession, requests_landing: str, impressions_l
     by month) current while request and delivery files arrive."""
     requests = file_stream(spark, requests_landing, schemas.REQUESTS_REPORT, max_files)
     impressions = file_stream(spark, impressions_landing, schemas.IMPRESSIONS_REPORT, max_files)
-    updates = traffic_cells(requests, impressions, devices)
-    log_schema = updates.schema
+    stream = traffic_rows(requests, impressions, devices)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return summed(rows, CELL_KEYS, CELL_VALUES)
+
+    log_schema = totals(stream).schema
 
     def refresh(session: SparkSession, batch_id: int) -> None:
         months = _months_of_batch(session, log, log_schema, batch_id)
         stored = batches.read_batches(session, log, log_schema).where(batches.in_months("month", months))
-        cells = batches.latest_values(stored, CELL_KEYS, CELL_VALUES)
+        cells = summed(stored, CELL_KEYS, CELL_VALUES)
         marts.replace_traffic_months(mart_from_cells(cells, formats, audience), table)
 
-    return _start(updates, log, checkpoint, refresh, available_now, processing_time)
+    return _start(stream, totals, log, checkpoint, refresh, available_now, processing_time)

@@ -72,3 +72,21 @@ def test_counters_equal_the_batch_counts_after_restart(spark, scratch):
     got = spark_rows(live.read_delivery_counters(spark, paths[0]))
     expected = spark_rows(live.delivery_counters(imp, formats, devices))
     assert _bag(got) == _bag(expected)
+
+
+def test_late_rows_add_to_their_day_without_kept_state(spark, scratch):
+    def load(n, *rows):
+        df = spark.createDataFrame(rows, "date string, impressions long, clicks long").withColumn("date", F.to_date("date"))
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.IMPRESSIONS_REPORT.fields if f.name not in df.columns]
+        df.select("*", *missing).select(schemas.IMPRESSIONS_REPORT.fieldNames()).coalesce(1).write.parquet(f"{scratch}/landing/{n}")
+
+    formats = spark.createDataFrame([], schemas.SOURCE_SCHEMAS["adv_format_mapping"])
+    devices = spark.createDataFrame([], schemas.SOURCE_SCHEMAS["model_mapping"])
+    paths = [f"{scratch}/{n}" for n in ("table", "log", "ckpt")]
+    for n, rows in enumerate([[("2024-01-05", 10, 1), ("2024-02-01", 5, None)], [("2024-01-05", 7, 2), ("2024-03-01", 1, 0)]]):
+        load(n, *rows)
+        query = live.start_delivery_counters(spark, f"{scratch}/landing/*", formats, devices, *paths)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    got = live.read_delivery_counters(spark, paths[0]).select(F.col("date").cast("string"), "rows", "impressions", "clicks")
+    assert sorted(map(tuple, got.collect())) == [("2024-01-05", 2, 17, 3), ("2024-02-01", 1, 5, 0), ("2024-03-01", 1, 1, 0)]
