@@ -10,11 +10,13 @@ query on the first mismatch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admarts.sources.tables import check_schema
+from admarts.sources.tables import FOOTERS_AT_A_TIME, check_schema
 
 DEFAULT_MAX_FILES = 1
 
@@ -36,6 +38,7 @@ def check_batch_files(batch: DataFrame, schema: T.StructType) -> None:
     no data columns; then only their footers are read, and a batch holds at
     most ``max_files`` files."""
     spark = batch.sparkSession
-    files = [r.f for r in batch.select(F.input_file_name().alias("f")).distinct().collect()]
-    for path in sorted(files):
-        check_schema(spark.read.parquet(path).schema, schema, path)
+    files = sorted(r.f for r in batch.select(F.input_file_name().alias("f")).distinct().collect())
+    with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
+        for path, stored in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(stored, schema, path)
