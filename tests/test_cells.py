@@ -52,6 +52,26 @@ def test_the_mart_scans_the_delivery_once_after_its_totals(spark):
     assert plan_text(jobs.revenue_mart(spark, data_dir("sf0.001"))).count("impressions_report.parquet]") == 1
 
 
+def test_delivery_rows_are_shuffled_once_for_all_campaign_terms(spark):
+    """Also where campaigns are too many to broadcast; the few rates are broadcast whatever their estimated size."""
+    src = load_sources(spark, data_dir("sf0.001"))
+    small, size = {k: F.broadcast(getattr(src, k)) for k in ("devices", "formats")}, "spark.sql.autoBroadcastJoinThreshold"
+    totals, before = jobs.stored_cells(src), spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        rows = cells.revenue_rows(totals, src.impressions, src.measures, payments=src.payments, **small)
+        lines = plan_text(fc.revenue_mart_columns(rows), "simple").splitlines()
+    finally:
+        spark.conf.set(size, before)
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and "impressions_report" in line)
+    depth, above = lines[at].index("FileScan"), []
+    for line in reversed(lines[:at]):
+        start = next((i for i, c in enumerate(line) if c.isalpha()), depth)
+        if start < depth:
+            depth, above = start, [*above, line[start:]]
+    assert sum(line.startswith("Exchange") for line in above) == 1, above
+
+
 @pytest.mark.parametrize("scale,since", [("sf0.01", "2024-10-29"), ("odd", "2024-06-25"), ("sf0.001", "2023-01-01"), ("sf0.001", "2030-01-01")])
 def test_impact_equals_two_builds(spark, scale, since):
     src = load_sources(spark, data_dir(scale))
