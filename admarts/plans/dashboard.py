@@ -165,12 +165,14 @@ def self_promo_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_growth_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Month-over-month change of blended turnover per format; the previous
-    calendar month is found by key, not by row order."""
+    """Month-over-month change of blended turnover per format. The row before
+    counts only if it is the previous calendar month. The rows are priced once,
+    as the monthly sums aren't joined with themselves."""
     rows = mart_rows(spark, source_dir)
     per = rows.groupBy("format", month_of("date").alias("month")).agg(F.sum("gross_ff").alias("gross_ff"))
-    prev = per.select("format", F.add_months("month", 1).alias("month"), F.col("gross_ff").alias("prev_gross_ff"))
-    out = per.join(prev, ["format", "month"], "left")
+    before = Window.partitionBy("format").orderBy("month")
+    follows = F.add_months(F.lag("month").over(before), 1) == F.col("month")
+    out = per.withColumn("prev_gross_ff", F.when(follows, F.lag("gross_ff").over(before)))
     return out.select(
         "format", "month", "gross_ff", "prev_gross_ff",
         (safe_div("gross_ff", "prev_gross_ff") - F.lit(1.0)).alias("growth"),

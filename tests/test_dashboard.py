@@ -6,6 +6,7 @@ from admarts.plans.revenue import mart_rows
 from admarts.plans.traffic import traffic_mart
 from tests.conftest import data_dir
 from tests.oracle import assert_same_bag
+from tests.test_plans import plan_text
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -29,3 +30,13 @@ def test_slice_filters(spark, name, column):
     got = jobs.kpi_slice(spark, d, **open_slice, **{name: [value]}).agg(F.sum("units")).first()[0]
     assert got == rows.where(F.col(column) == value).agg(F.sum("impressions")).first()[0]
     assert got < jobs.kpi_slice(spark, d, **open_slice).agg(F.sum("units")).first()[0]
+
+
+def test_growth_prices_the_rows_once(spark):
+    out = jobs.revenue_growth_monthly(spark, data_dir("sf0.001"))
+    assert plan_text(out, "simple").count("impressions_report.parquet]") == 1
+    rows = out.collect()
+    gross = {(r.format, r.month.year * 12 + r.month.month): r.gross_ff for r in rows}
+    assert any(r.prev_gross_ff for r in rows)
+    for r in rows:
+        assert r.prev_gross_ff == gross.get((r.format, r.month.year * 12 + r.month.month - 1))
