@@ -28,7 +28,7 @@ from admarts.functions import month_of
 from admarts.operators import forecast as fc
 from admarts.operators import revenue as rv
 from admarts.operators import traffic as tr
-from admarts.plans.revenue import mart_rows_of
+from admarts.plans.revenue import mart_rows_of, stored_cells
 from admarts.session import fresh_location
 from admarts.sources import Sources, load_sources
 from admarts.sources import marts
@@ -109,8 +109,8 @@ def traffic_mart_refresh(spark: SparkSession, source_dir: str, since: str = REFR
     return marts.read_traffic_mart(spark, path).where(in_months("date1", months))
 
 
-def revenue_mart_of(src: Sources) -> DataFrame:
-    return fc.revenue_mart_columns(mart_rows_of(src))
+def revenue_mart_of(src: Sources, totals: DataFrame | None = None) -> DataFrame:
+    return fc.revenue_mart_columns(mart_rows_of(src, totals))
 
 
 # What the table's builds used: totals per campaign, format and service month, and one row of cutoffs.
@@ -129,12 +129,14 @@ def store_ledger(payments: DataFrame, path: str, build: int) -> None:
         rows.withColumn("build", F.lit(build)).write.mode("append").parquet(ledger_path(path, what))
 
 
-def build_revenue_mart(spark: SparkSession, source_dir: str, path: str, booked_before: dt.date | None = None) -> None:
-    """Write the revenue mart once; with ``booked_before`` from the ledger lines booked before that day."""
+def build_revenue_mart(spark: SparkSession, source_dir: str, path: str, booked_before: dt.date | None = None,
+                       totals: DataFrame | None = None) -> None:
+    """Write the revenue mart once; with ``booked_before`` from the ledger lines booked before that day.
+    ``totals`` are the stored daily totals of the delivery, if there are any."""
     src = load_sources(spark, source_dir)
     if booked_before is not None:
         src = src.replaced(payments=src.payments.where(F.col("end_date") < F.lit(booked_before)))
-    marts.append_revenue_mart(revenue_mart_of(src), path)
+    marts.append_revenue_mart(revenue_mart_of(src, totals), path)
     store_ledger(src.payments, path, 0)
 
 
@@ -153,11 +155,12 @@ def first_month_after_moved_cutoff(now: Row, before: Row) -> dt.date | None:
 
 
 def restate_revenue_mart(spark: SparkSession, source_dir: str, path: str,
-                         from_month: str | dt.date | None = None) -> str | None:
+                         from_month: str | dt.date | None = None, totals: DataFrame | None = None) -> str | None:
     """Rewrite the revenue mart partitions from ``from_month`` onward; by
     default from the first month that ledger changes touch. The cutoffs and
     last rates move when payments arrive, so every later month is rewritten
-    too. Returns the first month rewritten, or None if nothing changed."""
+    too. Returns the first month rewritten, or None if nothing changed.
+    ``totals`` are the stored daily totals of the delivery, if there are any."""
     src = load_sources(spark, source_dir)
     builds = spark.read.schema(LEDGER_CUTOFFS).parquet(ledger_path(path, "cutoffs"))
     *before, build = builds.orderBy(F.desc("build")).first()
@@ -169,16 +172,17 @@ def restate_revenue_mart(spark: SparkSession, source_dir: str, path: str,
         if from_month is None:
             return None
     start = str(from_month)
-    marts.replace_revenue_months(revenue_mart_of(src), path, start)
+    marts.replace_revenue_months(revenue_mart_of(src, totals), path, start)
     store_ledger(src.payments, path, build + 1)
     return start
 
 
 def revenue_mart_restate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the revenue mart as it was before the latest booking month, restate
-    it with the whole ledger and return the whole table."""
-    path = fresh_location(spark, "com")
-    latest = load_sources(spark, source_dir).payments.agg(F.trunc(F.max("end_date"), "month")).first()[0]
-    build_revenue_mart(spark, source_dir, path, latest)
-    restate_revenue_mart(spark, source_dir, path)
+    it with the whole ledger and return the whole table. Both use the same daily totals."""
+    path, src = fresh_location(spark, "com"), load_sources(spark, source_dir)
+    totals = stored_cells(src)
+    latest = src.payments.agg(F.trunc(F.max("end_date"), "month")).first()[0]
+    build_revenue_mart(spark, source_dir, path, latest, totals)
+    restate_revenue_mart(spark, source_dir, path, None, totals)
     return marts.read_revenue_mart(spark, path)

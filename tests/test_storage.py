@@ -132,6 +132,16 @@ def test_restate_job_rewrites_months(spark, monkeypatch):
     assert months[0] is not None and rows[0] == rows[1]
 
 
+def test_restate_job_sums_the_delivery_once(spark, monkeypatch):
+    """The daily totals don't depend on the ledger, so both builds share them."""
+    from admarts.plans import revenue
+
+    count, calls = revenue.delivery_cells, []
+    monkeypatch.setattr(revenue, "delivery_cells", lambda src: calls.append(1) or count(src))
+    jobs.revenue_mart_restate(spark, data_dir("sf0.001"))
+    assert len(calls) == 1
+
+
 def test_refresh_brings_in_late_rows(spark, scratch):
     """Rows loaded in December are missing from the first build."""
     early = {t: spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{t}.parquet")).where("loaded_at < '2024-12-01'") for t in ("requests_report", "impressions_report")}
