@@ -25,9 +25,14 @@ _SIZES = {"embed": BASE**3, "query": DIM, "key": DIM, "value": DIM, "last": DIM,
           "out0": BASE, "out1": BASE, "out2": BASE, "gate1": BASE, "gate2": BASE * BASE, "near": CONTEXT // DIM}
 _STARTS = dict(zip(_SIZES, np.cumsum([0, *_SIZES.values()])[:-1].tolist()))
 ROWS = sum(_SIZES.values())
-_LATER = np.where(np.arange(CONTEXT)[None, :] > np.arange(STRIDE)[:, None] + CONTEXT - STRIDE, np.float32(-1e9), np.float32(0))
-_ONES = np.ones(BASE, np.float32)
+_OUTS = slice(_STARTS["out0"], _STARTS["gate1"])
+_GATES = slice(_STARTS["gate1"], _STARTS["near"])
+_DENSE = np.concatenate([np.arange(_STARTS["query"], _STARTS["gate1"]), np.arange(_STARTS["near"], ROWS)])  # rows that every step moves
+_BEFORE = (np.arange(CONTEXT)[None, :] <= np.arange(STRIDE)[:, None] + CONTEXT - STRIDE).astype(np.float32)
 _DISTANCE = np.clip(np.arange(STRIDE)[:, None] + CONTEXT - STRIDE - np.arange(CONTEXT)[None, :], 0, None)
+_ONES = np.ones(max(BASE, CONTEXT), np.float32)
+_BITS = np.float32(1 / np.log(2))  # powers of two take half the time of powers of e
+_MOST = np.float32(60 * _BITS)
 
 
 def views(weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -45,11 +50,11 @@ def fresh_weights(seed: int = 7) -> np.ndarray:
     return weights
 
 
-def log_frequencies(counts: np.ndarray) -> list[np.ndarray]:
-    """For each digit its log share given the digits before it, from how often each id occurs."""
+def log_frequencies(counts: np.ndarray) -> np.ndarray:
+    """The log2 share of each value of a digit, in a row for each run of digits before it: none, one, two."""
     cube = (np.bincount(np.arange(len(counts)), counts, minlength=BASE**3) + 0.5 * (np.arange(BASE**3) < len(counts)) + 1e-6).reshape(BASE, BASE, BASE)
-    levels = [cube.sum(axis=(1, 2)), cube.sum(axis=2), cube.reshape(-1, BASE)]
-    return [np.log(x / x.sum(axis=-1, keepdims=True)).astype(np.float32) for x in levels]
+    levels = np.concatenate([cube.sum(axis=(1, 2))[None], cube.sum(axis=2), cube.reshape(-1, BASE)])
+    return np.log2(levels / levels.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 class Windows:
@@ -92,112 +97,126 @@ def shown(blocks: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(blocks, (max(0, n - 1), CONTEXT, k), (blocks.strides[0], step, blocks.strides[2]), writeable=False)
 
 
-def attend(near: np.ndarray, query: np.ndarray, key: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """How much each id to score looks at each id shown: none that come later, none of an empty block."""
-    scores = query @ key.transpose(0, 2, 1)
-    scores += near.ravel()[_DISTANCE] + _LATER
-    scores[opens, :, :STRIDE] = -1e9
-    np.minimum(scores, 60, out=scores)
-    share = np.exp(scores, out=scores)
-    share /= share.sum(axis=2, keepdims=True)
-    return share
-
+def power(bits: np.ndarray) -> np.ndarray:
+    """Two to the power of ``bits``, in place and without overflow."""
+    if bits.size and bits.max() > _MOST:
+        np.minimum(bits, _MOST, out=bits)
+    return np.exp2(bits, out=bits)
 
-def project(part: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    return {name: part["embed"] @ part[name] for name in ("query", "key", "value", "last")}
-
-
-def digits(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return ids // BASE**2, ids // BASE % BASE, ids % BASE
 
+def attend(near: np.ndarray, query: np.ndarray, across: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """How much each id to score looks at each id shown: none that come later, none of an empty block."""
+    share = (query * _BITS) @ across
+    share += near.ravel()[_DISTANCE] * _BITS
+    power(share)
+    share *= _BEFORE
+    if opens.any():
+        share[opens, :, :STRIDE] = 0
+    share *= 1 / (share @ _ONES[:CONTEXT])[:, :, None]
+    return share
 
-def level(part: dict[str, np.ndarray], base: list[np.ndarray], told: np.ndarray, ids: np.ndarray, k: int):
-    """Logits of the k-th digit's values, the gated input, and the rows of its gate."""
-    high, middle, _ = digits(ids)
-    before = (None, high, high * BASE + middle)[k]
-    gated = told if k == 0 else told * part[f"gate{k}"][before]
-    logits = gated @ part[f"out{k}"].T
-    logits += base[0] if k == 0 else base[k].reshape(-1, BASE)[before]
-    return np.minimum(logits, 60, out=logits), gated, before
 
+def digit_logits(weights: np.ndarray, base: np.ndarray, told: np.ndarray, ids: np.ndarray):
+    """Log2 odds of the values of all three digits, where those of ``ids`` lie in them, the gated inputs, the gates and their rows.
 
-def log10_scores(weights: np.ndarray, base: list[np.ndarray], ids: np.ndarray, offsets: np.ndarray, start_id: int, batch: int = 256) -> np.ndarray:
+    ``told`` and all results have a column for each id, which numpy scales and sums faster than rows.
+    """
+    first = ids // BASE
+    high = first // BASE
+    before = np.stack([high, BASE + first])
+    place = np.stack([high, first - high * BASE + BASE, ids - first * BASE + 2 * BASE]) * len(ids) + np.arange(len(ids))
+    gates = np.ascontiguousarray(weights[_GATES].take(before, axis=0).transpose(0, 2, 1))
+    gated = np.concatenate([told[None], gates * told])
+    logits = (weights[_OUTS] * _BITS).reshape(3, BASE, DIM) @ gated
+    logits[0] += base[0][:, None]
+    logits[1:] += base[1:].take(before, axis=0).transpose(0, 2, 1)
+    return logits, place, gated, gates, before + _GATES.start
+
+
+def log10_scores(weights: np.ndarray, base: np.ndarray, ids: np.ndarray, offsets: np.ndarray, start_id: int, batch: int = 64) -> np.ndarray:
     """The log10 probability of every id given the ids before it in its text."""
     part = views(weights)
-    tables = project(part)
-    asks, shows = np.hstack([tables["query"], tables["last"]]), np.hstack([tables["key"], tables["value"]])
+    asks = np.hstack([part["query"] @ part["key"].T, part["last"]])
     out = np.zeros(len(ids))
     windows = Windows(ids, offsets, start_id)
     for i in range(0, len(windows.context) - 1, batch):
         context, position = windows.context[i : i + batch + 1], windows.position[i : i + batch + 1][: len(windows.context) - 1 - i][:batch]
-        both = shown(shows[context])
-        asking = asks[context[1:]]
-        share = attend(part["near"], asking[:, :, :DIM], both[:, :, :DIM], windows.opens[i : i + len(both)])
+        embedded = part["embed"].take(context, axis=0)
+        asking = embedded[1:] @ asks
+        embedded = shown(embedded)
+        share = attend(part["near"], asking[:, :, :DIM], np.ascontiguousarray(embedded.transpose(0, 2, 1)), windows.opens[i : i + len(embedded)])
+        told = (share @ embedded).reshape(-1, DIM) @ part["value"]
+        told += asking[:, :, DIM:].reshape(-1, DIM)
+        position = position.ravel()
         real = position >= 0
-        told = (share @ both[:, :, DIM:] + asking[:, :, DIM:])[real]
-        wanted = ids[position[real]].astype(np.int64)
-        total = np.zeros(len(wanted))
-        for k, digit in enumerate(digits(wanted)):
-            logits = level(part, base, told, wanted, k)[0]
-            total += logits[np.arange(len(wanted)), digit]
-            total -= np.log(np.exp(logits, out=logits) @ _ONES)
-        out[position[real]] = total / np.log(10)
+        if not real.all():
+            told, position = told[real], position[real]
+        logits, place, *_ = digit_logits(weights, base, np.ascontiguousarray(told.T), ids[position].astype(np.int64))
+        found = logits.ravel().take(place)
+        out[position] = (found - np.log2(power(logits).sum(axis=1))).sum(axis=0) * np.log10(2)
     return out
 
 
-def sums(values: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
-    """The sum of the rows of ``values`` for each of ``n`` codes."""
-    return np.stack([np.bincount(code, column, minlength=n) for column in values.T], axis=1)
-
-
 class Trainer:
     """Trains a copy of the weights by gradient steps on windows."""
 
     def __init__(self, weights: np.ndarray):
         self.weights = weights.copy()
-        self.squares = np.full((len(weights), 1), 1e-6, np.float32)
+        self.squares = np.full(len(weights), 1e-6, np.float32)
         self.seen = np.zeros(len(weights), np.int64)  # how many steps moved each row
-
-    def step(self, base: list[np.ndarray], windows: np.ndarray) -> None:
+        self.slot = np.zeros(len(weights), np.int64)
+
+    def sums(self, rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``rows`` and the sum of the slopes of each, which are columns."""
+        at = np.arange(len(rows))
+        self.slot[rows] = at  # one place of each row stands for all of them
+        code = self.slot[rows]
+        total = np.bincount(np.add.outer(np.arange(DIM) * len(rows), code).ravel(), slopes.ravel(), minlength=len(rows) * DIM)
+        kept = np.flatnonzero(code == at)
+        return rows[kept], total.astype(np.float32).reshape(DIM, -1).T.take(kept, axis=0)
+
+    def step(self, base: np.ndarray, windows: np.ndarray) -> None:
         """One step of gradient descent on rows of ``Windows.rows``."""
-        opens, context, wanted = windows[:, 0] < 0, np.maximum(windows[:, :CONTEXT], 0), windows[:, CONTEXT - STRIDE + 1 :]
+        opens, context, wanted = windows[:, 0] < 0, np.maximum(windows[:, :CONTEXT], 0), windows[:, CONTEXT - STRIDE + 1 :].ravel()
         real = wanted >= 0
         part = views(self.weights)
-        embedded = part["embed"][context]
-        asking = embedded[:, CONTEXT - STRIDE :]
-        query, key, value = asking @ part["query"], embedded @ part["key"], embedded @ part["value"]
-        share = attend(part["near"], query, key, opens)
-        told = share @ value + asking @ part["last"]
-        slopes = {name: np.zeros_like(rows) for name, rows in part.items() if name not in ("embed", "gate1", "gate2")}
-        moved = []  # rows of ids and gates in use, and their slopes
-        flat, wanted = told[real], wanted[real]
-        back = np.zeros_like(flat)
-        for k, digit in enumerate(digits(wanted)):
-            logits, gated, before = level(part, base, flat, wanted, k)
-            shares = np.exp(logits, out=logits)
-            shares /= shares.sum(axis=1, keepdims=True)
-            shares[np.arange(len(wanted)), digit] -= 1
-            slopes[f"out{k}"] += shares.T @ gated
-            inward = shares @ part[f"out{k}"]
-            if k:
-                used, code = np.unique(before, return_inverse=True)
-                moved.append((used + _STARTS[f"gate{k}"], sums(inward * flat, code, len(used))))
-                inward = inward * part[f"gate{k}"][before]
-            back += inward
-        d_told = np.zeros_like(told)
-        d_told[real] = back
-        d_share = d_told @ value.transpose(0, 2, 1)
-        d_scores = share * (d_share - (share * d_share).sum(axis=2, keepdims=True))
-        slopes["near"] += np.bincount(_DISTANCE.ravel(), d_scores.sum(axis=0).ravel(), minlength=CONTEXT).reshape(-1, DIM)
-        seen, code = np.unique(context, return_inverse=True)
-        d_embed = np.zeros_like(embedded)
-        for name, inputs, slope in (("query", asking, d_scores @ key), ("key", embedded, d_scores.transpose(0, 2, 1) @ query),
-                                    ("value", embedded, share.transpose(0, 2, 1) @ d_told), ("last", asking, d_told)):
-            slopes[name] += inputs.reshape(-1, DIM).T @ slope.reshape(-1, DIM)
-            d_embed[:, -inputs.shape[1] :] += slope @ part[name].T
-        moved.append((seen, sums(d_embed.reshape(-1, DIM), code.ravel(), len(seen))))
-        rows = np.concatenate([*(at for at, _ in moved), *(np.arange(_SIZES[n]) + _STARTS[n] for n in slopes)])
-        slope = np.concatenate([*(by_row for _, by_row in moved), *slopes.values()]).astype(np.float32)
-        self.squares[rows] += (slope**2).mean(axis=1, keepdims=True)
-        self.weights[rows] -= RATE * slope / np.sqrt(self.squares[rows])
+        embedded = part["embed"].take(context, axis=0)
+        across = np.ascontiguousarray(embedded.transpose(0, 2, 1))
+        asking = embedded[:, CONTEXT - STRIDE :].reshape(-1, DIM)
+        blocks = (len(windows), STRIDE, DIM)
+        match = part["query"] @ part["key"].T
+        query = (asking @ match).reshape(blocks)
+        share = attend(part["near"], query, across, opens)
+        mixed = (share @ embedded).reshape(-1, DIM)
+        told = mixed @ part["value"] + asking @ part["last"]
+
+        told = np.ascontiguousarray(told.T)
+        shares, place, gated, gates, gate_rows = digit_logits(self.weights, base, told, np.maximum(wanted, 0))
+        power(shares)
+        shares *= (real / shares.sum(axis=1)).astype(np.float32)[:, None]
+        shares.ravel()[place] -= real
+        inward = self.weights[_OUTS].reshape(3, BASE, DIM).transpose(0, 2, 1) @ shares
+        d_outs = shares @ gated.transpose(0, 2, 1)
+        d_gates = inward[1:] * told
+        gates *= inward[1:]
+        d_told = np.ascontiguousarray((inward[0] + gates[0] + gates[1]).T)
+
+        d_mixed = d_told @ part["value"].T
+        d_scores = d_mixed.reshape(blocks) @ across
+        d_scores -= ((d_mixed * mixed) @ _ONES[:DIM]).reshape(-1, STRIDE, 1)
+        d_scores *= share
+        d_query = (d_scores @ embedded).reshape(-1, DIM)
+        d_match = asking.T @ d_query
+        d_embed = d_scores.transpose(0, 2, 1) @ query + share.transpose(0, 2, 1) @ d_mixed.reshape(blocks)
+        d_embed[:, CONTEXT - STRIDE :] += (d_query @ match.T + d_told @ part["last"].T).reshape(blocks)
+        d_near = np.bincount(_DISTANCE.ravel(), d_scores.sum(axis=0).ravel(), minlength=CONTEXT)
+
+        rows, slope = self.sums(np.concatenate([context.ravel(), gate_rows.ravel()]), np.hstack([d_embed.reshape(-1, DIM).T, *d_gates]))
+        dense = [d_match @ part["key"], d_match.T @ part["query"], mixed.T @ d_told, asking.T @ d_told, d_outs.reshape(-1, DIM), d_near.reshape(-1, DIM)]
+        rows, slope = np.concatenate([rows, _DENSE]), np.concatenate([slope, *dense], dtype=np.float32, casting="same_kind")
+        squares = self.squares[rows] + (slope * slope) @ _ONES[:DIM] / DIM
+        self.squares[rows] = squares
+        slope *= (RATE / np.sqrt(squares))[:, None]
+        whole = np.dtype((np.void, slope.itemsize * DIM))  # numpy stores whole rows faster than their parts
+        self.weights.view(whole)[rows] = (self.weights.take(rows, axis=0) - slope).view(whole)
         self.seen[rows] += 1

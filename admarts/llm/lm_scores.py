@@ -78,7 +78,12 @@ def learn(training: DataFrame, folder: str | None = None) -> DataFrame:
     return stored(training.select(F.col("text").cast("string")).mapInArrow(gather, "kind string, key long, n long, ids array<int>"), "learned")
 
 
-def train(windows: DataFrame, base: list[np.ndarray]) -> np.ndarray:
+def share_of(windows: DataFrame, turn: int) -> DataFrame:
+    """The ids of the windows of one round, in as many parts as tasks can run at once, read where they lie."""
+    return windows.where(F.col("key") % ROUNDS == turn).select("ids").coalesce(windows.sparkSession.sparkContext.defaultParallelism)
+
+
+def train(windows: DataFrame, base: np.ndarray) -> np.ndarray:
     """Weights of the model after ``ROUNDS`` rounds, each over its share of ``windows`` (key, ids)."""
     context = windows.sparkSession.sparkContext
     weights = attention.fresh_weights()
@@ -87,9 +92,10 @@ def train(windows: DataFrame, base: list[np.ndarray]) -> np.ndarray:
 
         def learn_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, base = sent.value
-            trainer = attention.Trainer(weights)
+            trainer, order = attention.Trainer(weights), np.random.default_rng(7)
             for batch in batches:
                 rows = batch.column(0).flatten().to_numpy().reshape(len(batch), -1).astype(np.int64)
+                rows = rows[order.permutation(len(rows))]  # a step mixes documents
                 for i in range(0, len(rows), WINDOWS_PER_STEP):
                     trainer.step(base, rows[i : i + WINDOWS_PER_STEP])
             moved = np.flatnonzero(trainer.seen)
@@ -97,8 +103,7 @@ def train(windows: DataFrame, base: list[np.ndarray]) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["row", "n", *dims])
 
         dims = [f"d{k}" for k in range(attention.DIM)]
-        share = windows.where(F.col("key") % ROUNDS == turn).select("ids")
-        copies = share.repartition(context.defaultParallelism).mapInArrow(learn_share, ", ".join(["row long, n long", *(f"{d} float" for d in dims)]))
+        copies = share_of(windows, turn).mapInArrow(learn_share, ", ".join(["row long, n long", *(f"{d} float" for d in dims)]))
         means = copies.groupBy("row").agg(*((F.sum(F.col(d) * F.col("n")) / F.sum("n")).alias(d) for d in dims)).toArrow().to_pandas()
         weights = weights.copy()  # a row that no task trained stays
         weights[means["row"].to_numpy(np.int64)] = means[dims].to_numpy(np.float32)
